@@ -19,6 +19,11 @@ COUNTER_TEXT = r"^[+-]?(\d+\.?\d*|\.\d+)$"
 ISO_INSTANT = (r"^(\d{4})-(\d{2})-(\d{2})"
                r"(?:[T ](\d{2}):(\d{2})(?::(\d{2})(?:\.(\d+))?)?(Z|[+-]\d{2}:\d{2})?)?$")
 
+# The same shape as a datetime pattern (the regular expression above decides
+# which text qualifies; the pattern then reads it, rejecting impossible dates).
+ISO_FORMAT = "yyyy-MM-dd[['T'][ ]HH:mm[:ss[.SSSSSSSSS]]]XXX"
+ZONE_SUFFIX = r"(Z|[+-]\d{2}:\d{2})$"
+
 # Trending day as exported: yy.dd.mm with a two-digit year in 2000-2099.
 TRENDING_DAY = r"^(\d{2})\.(\d{2})\.(\d{2})$"
 
@@ -35,10 +40,9 @@ def counter_to_long(text: Column | str) -> Column:
     Any other text ('n/a', '', '-', '1e3', out of 64-bit range) gives NULL.
     """
     t = F.trim(_col(text))
-    sign = F.regexp_extract(t, r"^([+-]?)", 1)
-    digits = F.regexp_extract(t, r"^[+-]?(\d*)", 1)
-    whole = F.concat(sign, F.when(digits == "", F.lit("0")).otherwise(digits))
-    return F.when(t.rlike(COUNTER_TEXT), whole.try_cast("bigint"))
+    whole = F.regexp_replace(t, r"\.\d*$", "")
+    value = F.coalesce(whole.try_cast("bigint"), F.when(whole.isin("", "+", "-"), F.lit(0).cast("bigint")))
+    return F.when(t.rlike(COUNTER_TEXT), value)
 
 
 def iso_to_timestamp(text: Column | str) -> Column:
@@ -46,22 +50,12 @@ def iso_to_timestamp(text: Column | str) -> Column:
 
     '2026-01-03T17:00:02.000Z' is 17:00:02 UTC, '2026-01-03T17:00:02-05:00'
     is 22:00:02 UTC; text in any other shape, or naming an impossible date or
-    time, gives NULL.
+    time, gives NULL.  Text without a zone is read as UTC by appending 'Z'
+    before the parse, so the session time zone never applies.
     """
     t = _col(text)
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(t, ISO_INSTANT, i)
-
-    fraction = F.substring(F.concat(part(7), F.lit("000000")), 1, 6)
-    seconds = F.concat(F.when(part(6) == "", F.lit("00")).otherwise(part(6)), F.lit("."), fraction)
-    zone = F.when(part(8).isin("", "Z"), F.lit("+00:00")).otherwise(part(8))
-    hour = F.when(part(4) == "", F.lit("0")).otherwise(part(4))
-    minute = F.when(part(5) == "", F.lit("0")).otherwise(part(5))
-    ts = F.try_make_timestamp(
-        part(1).cast("int"), part(2).cast("int"), part(3).cast("int"),
-        hour.cast("int"), minute.cast("int"), seconds.cast("decimal(16,6)"), zone)
-    return F.when(t.rlike(ISO_INSTANT), ts)
+    zoned = F.when(t.rlike(ZONE_SUFFIX), t).otherwise(F.concat(t, F.lit("Z")))
+    return F.when(t.rlike(ISO_INSTANT), F.try_to_timestamp(zoned, F.lit(ISO_FORMAT)))
 
 
 def utc_day(ts: Column | str) -> Column:

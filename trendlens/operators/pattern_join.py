@@ -85,15 +85,19 @@ def pattern_join(patterns: DataFrame, titles: DataFrame, mode: str = "regex",
     """
     if mode not in ("regex", "literal"):
         raise ValueError("mode is 'regex' or 'literal'")
-    pats = patterns.select("pattern").where(F.col("pattern").isNotNull()).distinct().persist()
-    texts = titles.select("channel_title", "_text").distinct().persist()
+    # Both inputs are materialised once (reliable checkpoints in the shared
+    # folder): they are counted to size the grid and then read again by it.
+    pats = patterns.select("pattern").where(F.col("pattern").isNotNull()).distinct().checkpoint()
+    texts = titles.select("channel_title", "_text").distinct().checkpoint()
     n_pat, n_txt = pats.count(), texts.count()
     t_blocks = max(1, math.ceil(n_txt / TITLE_BLOCK))
     p_blocks = max(1, math.ceil(n_pat / PATTERN_BLOCK))
-    title_cells = (texts.withColumn("_t", F.pmod(F.xxhash64("_text"), F.lit(t_blocks)))
-                   .withColumn("_p", F.explode(F.sequence(F.lit(0), F.lit(p_blocks - 1)))))
-    pattern_cells = (pats.withColumn("_p", F.pmod(F.xxhash64("pattern"), F.lit(p_blocks)))
-                     .withColumn("_t", F.explode(F.sequence(F.lit(0), F.lit(t_blocks - 1)))))
+    # Cell ids are INT on both sides: the two sides are hash-partitioned
+    # independently and must hash equal cells alike.
+    title_cells = (texts.withColumn("_t", F.pmod(F.xxhash64("_text"), F.lit(t_blocks)).cast("int"))
+                   .withColumn("_p", F.explode(F.sequence(F.lit(0), F.lit(p_blocks - 1)).cast("array<int>"))))
+    pattern_cells = (pats.withColumn("_p", F.pmod(F.xxhash64("pattern"), F.lit(p_blocks)).cast("int"))
+                     .withColumn("_t", F.explode(F.sequence(F.lit(0), F.lit(t_blocks - 1)).cast("array<int>"))))
     matched = (title_cells.groupBy("_t", "_p")
                .cogroup(pattern_cells.groupBy("_t", "_p"))
                .applyInPandas(_cell_matcher(mode, top_k), "pattern string, channel_title string"))

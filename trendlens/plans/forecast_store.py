@@ -4,76 +4,42 @@ Channel titles are kept as a column, never in a path, so any title (slashes,
 dots, quotes) is stored and found intact.  Rows are spread over a fixed number
 of storage partitions by a hash of the title; saving forecasts rewrites only
 the partitions that hold the saved channels, carrying over their other
-channels' rows, and leaves every other partition untouched.  The rewritten
-content is checkpointed to the shared checkpoint folder first, so the write
-never reads the files it replaces.  One writer at a time is assumed.
+channels' rows, and leaves every other partition untouched.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+from pyspark.sql.types import StructType
 
-from trendlens.session import checkpoint_root
+from trendlens.sources import keyed_store
 
 STORE_BUCKETS = 64
-STORE_SCHEMA = ("channel_title string, date date, predicted_views double, "
-                "computed_at timestamp, bucket int")
-STORE_COLUMNS = ["channel_title", "date", "predicted_views", "computed_at"]
+ROW_SCHEMA = StructType.fromDDL(
+    "channel_title string, date date, predicted_views double, computed_at timestamp")
+KEY = ["channel_title"]
 
 
-def bucket_of(title: Column, buckets: int = STORE_BUCKETS) -> Column:
-    """Storage partition of a channel title."""
-    return F.pmod(F.xxhash64(title), F.lit(buckets)).cast("int")
-
-
-def _with_bucket(rows: DataFrame, buckets: int) -> DataFrame:
+def _rows(rows: DataFrame) -> DataFrame:
     if "computed_at" not in rows.columns:
         rows = rows.withColumn("computed_at", F.current_timestamp())
-    return rows.select(*STORE_COLUMNS, bucket_of(F.col("channel_title"), buckets).alias("bucket"))
-
-
-def _write(content: DataFrame, path: str, dynamic: bool) -> None:
-    mode = "dynamic" if dynamic else "static"
-    (content.write.mode("overwrite").option("partitionOverwriteMode", mode)
-     .partitionBy("bucket").parquet(path))
+    return rows.where(F.col("channel_title").isNotNull()).select(
+        *[F.col(f.name).cast(f.dataType) for f in ROW_SCHEMA.fields])
 
 
 def create_store(rows: DataFrame, path: str, buckets: int = STORE_BUCKETS) -> str:
     """Write a new store at ``path`` holding ``rows`` (repeats kept)."""
-    _write(_with_bucket(rows.where(F.col("channel_title").isNotNull()), buckets), path, False)
-    return path
+    return keyed_store.create(_rows(rows), path, KEY, buckets)
 
 
 def read_store(spark: SparkSession, path: str) -> DataFrame:
     """All stored rows: channel_title, date, predicted_views, computed_at."""
-    return spark.read.schema(STORE_SCHEMA).parquet(path).select(*STORE_COLUMNS)
-
-
-def store_exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.schema(STORE_SCHEMA).parquet(path).limit(0).collect()
-        return True
-    except AnalysisException:
-        return False
+    return keyed_store.read(spark, path, ROW_SCHEMA)
 
 
 def save_forecasts(spark: SparkSession, new_rows: DataFrame, path: str,
                    buckets: int = STORE_BUCKETS) -> None:
     """Replace the stored rows of every channel in ``new_rows`` by its new
     rows; all other channels keep their stored rows, repeats included."""
-    checkpoint_root(spark)
-    fresh = _with_bucket(new_rows.where(F.col("channel_title").isNotNull()), buckets).checkpoint()
-    # Bounded by the fixed bucket count, so collecting it is safe.
-    touched = [r[0] for r in fresh.select("bucket").distinct().collect()]
-    if not touched:
-        return
-    if not store_exists(spark, path):
-        _write(fresh, path, False)
-        return
-    stored = spark.read.schema(STORE_SCHEMA).parquet(path).where(F.col("bucket").isin(touched))
-    titles = fresh.select("channel_title").distinct()
-    kept = stored.join(titles, "channel_title", "left_anti")
-    content = kept.select(*STORE_COLUMNS, "bucket").unionByName(fresh).checkpoint()
-    _write(content, path, True)
+    keyed_store.replace_keys(_rows(new_rows), path, KEY, buckets)

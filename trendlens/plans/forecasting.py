@@ -39,3 +39,45 @@ def serve_forecasts(requests: DataFrame, daily: DataFrame, store_path: str) -> D
     answers = from_fresh.unionByName(from_store).checkpoint()
     forecast_store.save_forecasts(spark, fresh, store_path)
     return answers
+
+
+def serve_forecasts_in_order(requests: DataFrame, daily: DataFrame,
+                             store_path: str) -> tuple[DataFrame, DataFrame]:
+    """Answer forecast requests as if taken one by one in (requested_at,
+    request_id) order against a store that each computing request updates.
+
+    A request gets a fresh forecast when it asks for a refresh, when nothing
+    is stored under its title, or when an earlier request for the title
+    refreshed it and the fresh forecast has rows (the store then holds
+    those); otherwise it gets the stored rows.  Recomputing a title always
+    gives the same rows, so each title is forecast once.  The earliest
+    refresh per title is a partially aggregated minimum joined back, never a
+    window over all of a popular title's requests.
+
+    Returns (answers, fresh forecasts to save).
+    """
+    spark = requests.sparkSession
+    stored = forecast_store.read_store(spark, store_path).select(
+        "channel_title", "date", "predicted_views")
+    stored_titles = stored.select(F.col("channel_title").alias("name")).distinct() \
+        .withColumn("_stored", F.lit(True))
+    reqs = (forecast_names(requests)
+            .withColumn("_refresh", F.coalesce(F.col("refresh"), F.lit(False)))
+            .withColumn("_at", F.struct("requested_at", "request_id"))
+            .select("request_id", "name", "_refresh", "_at"))
+    first_refresh = reqs.where("_refresh").groupBy("name").agg(F.min("_at").alias("_first"))
+    reqs = reqs.join(stored_titles, "name", "left").join(first_refresh, "name", "left")
+    wanted = (reqs.where(F.col("_stored").isNull() | F.col("_first").isNotNull())
+              .select(F.col("name").alias("channel_title")).distinct())
+    fresh = forecast.forecast(daily.join(wanted, "channel_title", "left_semi")).checkpoint()
+    fresh_titles = fresh.select(F.col("channel_title").alias("name")).distinct() \
+        .withColumn("_has_fresh", F.lit(True))
+    reqs = reqs.join(fresh_titles, "name", "left")
+    use_fresh = (F.col("_refresh") | F.col("_stored").isNull()
+                 | (F.col("_has_fresh").isNotNull() & (F.col("_first") < F.col("_at"))))
+    reqs = reqs.withColumn("_fresh", F.coalesce(use_fresh, F.lit(False)))
+    from_fresh = (reqs.where("_fresh").join(fresh, reqs["name"] == fresh["channel_title"])
+                  .select(*ANSWER_COLUMNS))
+    from_store = (reqs.where(~F.col("_fresh")).join(stored, reqs["name"] == stored["channel_title"])
+                  .select(*ANSWER_COLUMNS))
+    return from_fresh.unionByName(from_store).checkpoint(), fresh

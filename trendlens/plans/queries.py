@@ -344,3 +344,103 @@ def approx_engagement_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_top_channels(spark: SparkSession, root: str) -> DataFrame:
     return approx.approx_top_channels(_videos(spark, root))
+
+
+# --- streaming ---------------------------------------------------------------
+
+def _stream_dirs(spark: SparkSession, label: str) -> tuple[str, str]:
+    base = work_dir(spark, label)
+    return f"{base}/table", f"{base}/checkpoint"
+
+
+def ingest_csv_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Stream delivered files into the videos table; return the table."""
+    from trendlens.streaming.ingest import ingest_stream
+    from trendlens.streaming.sources import stream_table
+
+    table, checkpoint = _stream_dirs(spark, "ingest-stream")
+    ingest_stream(stream_table(spark, root, "trending_files"), table, checkpoint)
+    schema = clean.clean_videos(csv_exports.parse_exports(
+        read_table(spark, root, "trending_files"), keep=())).schema
+    return jobs.read_videos(spark, table, schema)
+
+
+def channel_totals_stream(spark: SparkSession, root: str) -> DataFrame:
+    from trendlens.sources import keyed_store
+    from trendlens.streaming.aggregates import channel_totals_stream as run
+    from trendlens.streaming.sources import stream_table
+
+    table, checkpoint = _stream_dirs(spark, "totals-stream")
+    run(stream_table(spark, root, "trending_raw"), table, checkpoint)
+    return keyed_store.read(spark, table, metrics.channel_totals(_videos(spark, root)).schema)
+
+
+def top_channels_stream(spark: SparkSession, root: str) -> DataFrame:
+    from trendlens.streaming.aggregates import channel_totals_stream as run
+    from trendlens.streaming.sources import stream_table
+
+    table, checkpoint = _stream_dirs(spark, "top-stream")
+    top = f"{table}-top"
+    run(stream_table(spark, root, "trending_raw"), table, checkpoint, top_path=top)
+    return spark.read.parquet(top)
+
+
+def daily_views_stream(spark: SparkSession, root: str) -> DataFrame:
+    from trendlens.sources import keyed_store
+    from trendlens.streaming.aggregates import daily_views_stream as run
+    from trendlens.streaming.sources import stream_table
+
+    table, checkpoint = _stream_dirs(spark, "daily-stream")
+    run(stream_table(spark, root, "trending_raw"), table, checkpoint)
+    return keyed_store.read(spark, table, _daily(spark, root).schema)
+
+
+def category_engagement_stream(spark: SparkSession, root: str) -> DataFrame:
+    from trendlens.streaming.aggregates import category_engagement_stream as run
+    from trendlens.streaming.sources import stream_table
+
+    table, checkpoint = _stream_dirs(spark, "category-stream")
+    run(stream_table(spark, root, "trending_raw"), table, checkpoint)
+    return spark.read.parquet(table)
+
+
+def trending_day_counts_watermarked(spark: SparkSession, root: str) -> DataFrame:
+    from trendlens.streaming.aggregates import trending_day_counts
+    from trendlens.streaming.sources import stream_table
+
+    table, checkpoint = _stream_dirs(spark, "day-counts")
+    trending_day_counts(stream_table(spark, root, "trending_raw"), table, checkpoint)
+    return spark.read.parquet(table)
+
+
+def _fixed_daily(spark: SparkSession, root: str) -> DataFrame:
+    """The daily series, materialised once so it stays fixed during a run."""
+    return _daily(spark, root).checkpoint()
+
+
+def history_requests_stream(spark: SparkSession, root: str) -> DataFrame:
+    from trendlens.streaming.requests import history_requests_stream as run, read_answers
+    from trendlens.streaming.sources import stream_table
+
+    table, checkpoint = _stream_dirs(spark, "history-stream")
+    run(stream_table(spark, root, "api_requests"), _fixed_daily(spark, root), table, checkpoint)
+    return read_answers(spark, table)
+
+
+def search_requests_stream(spark: SparkSession, root: str) -> DataFrame:
+    from trendlens.streaming.requests import read_answers, search_requests_stream as run
+    from trendlens.streaming.sources import stream_table
+
+    table, checkpoint = _stream_dirs(spark, "search-stream")
+    run(stream_table(spark, root, "api_requests"), _fixed_daily(spark, root), table, checkpoint)
+    return read_answers(spark, table)
+
+
+def forecast_requests_stream(spark: SparkSession, root: str) -> DataFrame:
+    from trendlens.streaming.requests import forecast_requests_stream as run, read_answers
+    from trendlens.streaming.sources import stream_table
+
+    table, checkpoint = _stream_dirs(spark, "forecast-stream")
+    run(stream_table(spark, root, "api_requests"), _fixed_daily(spark, root),
+        _seeded_store(spark, root), table, checkpoint)
+    return read_answers(spark, table)
