@@ -11,13 +11,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (DateType, DoubleType, StringType, StructField, StructType,
+                               TimestampType)
 
 from trendlens.sources import keyed_store
 
 STORE_BUCKETS = 64
-ROW_SCHEMA = StructType.fromDDL(
-    "channel_title string, date date, predicted_views double, computed_at timestamp")
+ROW_SCHEMA = StructType([
+    StructField("channel_title", StringType()), StructField("date", DateType()),
+    StructField("predicted_views", DoubleType()), StructField("computed_at", TimestampType())])
 KEY = ["channel_title"]
 
 

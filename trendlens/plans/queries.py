@@ -36,6 +36,12 @@ def _daily(spark: SparkSession, root: str) -> DataFrame:
     return metrics.daily_views(_videos(spark, root))
 
 
+def _fixed_daily(spark: SparkSession, root: str) -> DataFrame:
+    """The daily series materialised once (a reliable checkpoint), for plans
+    that read it several times and for runs that need it fixed."""
+    return _daily(spark, root).checkpoint()
+
+
 def _categories(spark: SparkSession, root: str) -> DataFrame:
     return metrics.category_engagement(_videos(spark, root))
 
@@ -143,7 +149,7 @@ def category_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def channel_timeline(spark: SparkSession, root: str) -> DataFrame:
-    daily = _daily(spark, root)
+    daily = _fixed_daily(spark, root)
     return reports.timeline(daily, forecast.forecast(daily))
 
 
@@ -246,11 +252,11 @@ def pattern_match_titles(spark: SparkSession, root: str, pattern: str = TITLE_PA
 
 def resolve_channels(spark: SparkSession, root: str) -> DataFrame:
     keys = serving.history_keys(_requests(spark, root)).select("query")
-    return lookup.resolve_channels(keys, _daily(spark, root))
+    return lookup.resolve_channels(keys, _fixed_daily(spark, root))
 
 
 def serve_history_requests(spark: SparkSession, root: str) -> DataFrame:
-    return serving.answer_history(_requests(spark, root), _daily(spark, root))
+    return serving.answer_history(_requests(spark, root), _fixed_daily(spark, root))
 
 
 def serve_search_requests(spark: SparkSession, root: str) -> DataFrame:
@@ -266,11 +272,11 @@ def serve_leaderboard_requests(spark: SparkSession, root: str) -> DataFrame:
 
 
 def request_resolution_report(spark: SparkSession, root: str) -> DataFrame:
-    return serving.resolution_report(_requests(spark, root), _daily(spark, root))
+    return serving.resolution_report(_requests(spark, root), _fixed_daily(spark, root))
 
 
 def channel_page_requests(spark: SparkSession, root: str) -> DataFrame:
-    daily = _daily(spark, root)
+    daily = _fixed_daily(spark, root)
 
     def forecasts_for(names: DataFrame) -> DataFrame:
         return forecast.forecast(daily.join(names, "channel_title", "left_semi"))
@@ -413,11 +419,6 @@ def trending_day_counts_watermarked(spark: SparkSession, root: str) -> DataFrame
     return spark.read.parquet(table)
 
 
-def _fixed_daily(spark: SparkSession, root: str) -> DataFrame:
-    """The daily series, materialised once so it stays fixed during a run."""
-    return _daily(spark, root).checkpoint()
-
-
 def history_requests_stream(spark: SparkSession, root: str) -> DataFrame:
     from trendlens.streaming.requests import history_requests_stream as run, read_answers
     from trendlens.streaming.sources import stream_table
