@@ -1,8 +1,11 @@
 """Approximate summaries for inputs too large to total exactly.
 
-Distinct counts use Spark's HyperLogLog++ sketches and quantiles its
-Greenwald-Khanna style ``percentile_approx``; both are partial aggregates
-merged after the shuffle.  The approximate leaderboard is a weighted
+Distinct counts use Apache DataSketches HLL sketches (``hll_sketch_agg``):
+a sketch keeps exact coupons while a group is small and switches to HLL
+registers as it grows, so small groups are counted exactly and large ones
+within about ``1.04 / sqrt(2^lg_k)``.  Quantiles use ``percentile_approx``.
+All are partial aggregates merged after the shuffle, so a hot channel adds
+one sketch per task to the shuffle, not its rows.  The approximate leaderboard is a weighted
 Misra-Gries summary: every task keeps at most ``counters`` titles while it
 streams its rows, and the per-task summaries are summed.  Each estimate is
 then at most ``T / (counters + 1)`` below the exact total (``T`` the sum of
@@ -18,21 +21,25 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DISTINCT_RSD = 0.01
-GLOBAL_DISTINCT_RSD = 0.004
+GROUP_LG_K = 14       # about 0.8 % standard error per channel
+GLOBAL_LG_K = 16      # about 0.4 % for the single global count
 QUANTILE_ACCURACY = 10_000
 SUMMARY_COUNTERS = 2_000
 
 
-def approx_distinct_videos(raw: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def _estimate(col: str, lg_k: int):
+    sketch = F.hll_sketch_agg(col, lg_k)
+    return F.coalesce(F.round(F.hll_sketch_estimate(sketch)).cast("bigint"), F.lit(0).cast("bigint"))
+
+
+def approx_distinct_videos(raw: DataFrame, lg_k: int = GROUP_LG_K) -> DataFrame:
     """Estimated distinct non-NULL video ids per exact channel title."""
-    return raw.groupBy("channel_title").agg(
-        F.approx_count_distinct("video_id", rsd).alias("videos_estimate"))
+    return raw.groupBy("channel_title").agg(_estimate("video_id", lg_k).alias("videos_estimate"))
 
 
-def approx_distinct_channels(raw: DataFrame, rsd: float = GLOBAL_DISTINCT_RSD) -> DataFrame:
+def approx_distinct_channels(raw: DataFrame, lg_k: int = GLOBAL_LG_K) -> DataFrame:
     """Estimated number of distinct non-NULL exact channel titles."""
-    return raw.agg(F.approx_count_distinct("channel_title", rsd).alias("channels_estimate"))
+    return raw.agg(_estimate("channel_title", lg_k).alias("channels_estimate"))
 
 
 def approx_engagement_quantiles(videos: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
