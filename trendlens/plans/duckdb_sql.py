@@ -14,14 +14,14 @@ _ISO = (r"^(\d{4})-(\d{2})-(\d{2})"
         r"(?:[T ](\d{2}):(\d{2})(?::(\d{2})(?:\.(\d+))?)?(Z|[+-]\d{2}:\d{2})?)?$")
 
 
-def _counter(col: str) -> str:
+def counter_sql(col: str) -> str:
     t = f"trim({col}, ' ')"
     return (f"CASE WHEN regexp_matches({t}, '{_COUNTER}') THEN TRY_CAST("
             f"regexp_extract({t}, '^([+-]?)', 1) || "
             f"coalesce(nullif(regexp_extract({t}, '^[+-]?(\\d*)', 1), ''), '0') AS BIGINT) END")
 
 
-def _iso(col: str) -> str:
+def iso_sql(col: str) -> str:
     def g(i: int) -> str:
         return f"regexp_extract({col}, '{_ISO}', {i})"
     local = (f"try_strptime({g(1)} || '-' || {g(2)} || '-' || {g(3)} || ' ' || "
@@ -43,20 +43,20 @@ SELECT video_id, trending_date, title, channel_title, category_id, publish_time,
        CASE WHEN views <> 0 THEN (CAST(likes AS DOUBLE) + CAST(comments AS DOUBLE)) / CAST(views AS DOUBLE) END
          AS engagement
 FROM (
-  SELECT * REPLACE ({_counter('views')} AS views, {_counter('likes')} AS likes),
-         {_counter('comment_count')} AS comments,
-         {_iso('publish_time')} AS publish_time_ts
+  SELECT * REPLACE ({counter_sql('views')} AS views, {counter_sql('likes')} AS likes),
+         {counter_sql('comment_count')} AS comments,
+         {iso_sql('publish_time')} AS publish_time_ts
   FROM trending_raw)
 """
 
 CAST_COUNTERS = f"""
-SELECT video_id, trending_date, country, {_counter('views')} AS views,
-       {_counter('likes')} AS likes, {_counter('comment_count')} AS comments
+SELECT video_id, trending_date, country, {counter_sql('views')} AS views,
+       {counter_sql('likes')} AS likes, {counter_sql('comment_count')} AS comments
 FROM trending_raw
 """
 
 PUBLISH_TIME_VALUES = f"""
-SELECT publish_time, {_iso('publish_time')} AS publish_time_ts
+SELECT publish_time, {iso_sql('publish_time')} AS publish_time_ts
 FROM (SELECT DISTINCT publish_time FROM trending_raw)
 """
 
@@ -70,8 +70,8 @@ FROM ({CAST_COUNTERS})
 CLEANING_REPORT = f"""
 WITH p AS (
   SELECT views, likes, comment_count, publish_time,
-         {_counter('views')} AS v, {_counter('likes')} AS l,
-         {_counter('comment_count')} AS c, {_iso('publish_time')} AS t
+         {counter_sql('views')} AS v, {counter_sql('likes')} AS l,
+         {counter_sql('comment_count')} AS c, {iso_sql('publish_time')} AS t
   FROM trending_raw)
 SELECT 'views' AS field, count(*) FILTER (WHERE views IS NULL) AS missing,
        count(*) FILTER (WHERE views IS NOT NULL AND v IS NULL) AS failed, count(v) AS parsed FROM p
