@@ -104,3 +104,26 @@ def search_titles(queries: DataFrame, daily: DataFrame, mode: str = "regex",
 def search_key(arg):
     """A search query as typed: trimmed of Unicode space, lower-cased."""
     return F.lower(strip_space(arg))
+
+
+def channel_history(daily: DataFrame, name: str) -> DataFrame:
+    """History of one typed name: the daily rows of the titles it resolves
+    to (exact key matches, else pattern matches, else nothing), date as
+    text, by date ascending with NULL last.  Several matching titles
+    interleave without being merged."""
+    spark = daily.sparkSession
+    key = spark.range(1).select(name_key(F.lit(name)).alias("query"))
+    titles = resolve_channels(key, daily).select("channel_title")
+    rows = daily.join(titles, "channel_title", "left_semi").orderBy(
+        F.col("date").asc_nulls_last(), F.col("channel_title").asc_nulls_first())
+    return history_rows(rows)
+
+
+def search_channels(daily: DataFrame, q: str, limit: int = SEARCH_LIMIT,
+                    regex: bool = True) -> DataFrame:
+    """Up to ``limit`` distinct titles (code-point order) whose lower-cased
+    text contains the trimmed, lower-cased query; a blank query gives none."""
+    spark = daily.sparkSession
+    query = spark.range(1).select(search_key(F.lit(q)).alias("q"))
+    found = search_titles(query, daily, "regex" if regex else "literal", limit)
+    return found.select("channel_title").orderBy("channel_title")

@@ -45,8 +45,7 @@ def is_valid_pattern(patterns: pd.Series) -> pd.Series:
 def _cell_matcher(mode: str, top_k: int | None):
     def match_cell(titles: pd.DataFrame, patterns: pd.DataFrame) -> pd.DataFrame:
         if titles.empty or patterns.empty:
-            return pd.DataFrame({"pattern": pd.Series([], dtype=object),
-                                 "channel_title": pd.Series([], dtype=object)})
+            return pd.DataFrame(columns=["pattern", "channel_title"])
         texts = titles["_text"].tolist()
         names = titles["channel_title"].tolist()
         order = sorted(range(len(names)), key=names.__getitem__) if top_k else range(len(names))
@@ -68,6 +67,9 @@ def _cell_matcher(mode: str, top_k: int | None):
                     found += 1
                     if top_k and found >= top_k:
                         break
+        if not out_pattern:
+            # An empty frame without list-typed columns converts cleanly to Arrow.
+            return pd.DataFrame(columns=["pattern", "channel_title"])
         return pd.DataFrame({"pattern": out_pattern, "channel_title": out_title})
     return match_cell
 

@@ -81,3 +81,22 @@ def serve_forecasts_in_order(requests: DataFrame, daily: DataFrame,
     from_store = (reqs.where(~F.col("_fresh")).join(stored, reqs["name"] == stored["channel_title"])
                   .select(*ANSWER_COLUMNS))
     return from_fresh.unionByName(from_store).checkpoint(), fresh
+
+
+def get_or_compute(daily: DataFrame, names: DataFrame, store_path: str,
+                   refresh: bool = False) -> DataFrame:
+    """Forecasts for the channel names in ``names`` (column ``name``):
+    stored rows where the store has the exact title, otherwise (or for all
+    with ``refresh``) freshly computed rows, which are then stored.
+    Returns (channel_title, date, predicted_views)."""
+    spark = daily.sparkSession
+    # Names are exact titles, not URL text: escape '%' so decoding is a no-op.
+    requests = (names.select("name").distinct()
+                .select(F.monotonically_increasing_id().alias("request_id"),
+                             F.current_timestamp().alias("requested_at"),
+                             F.lit("forecast").alias("endpoint"),
+                             F.regexp_replace("name", "%", "%25").alias("arg"),
+                             F.lit(None).cast("int").alias("limit_arg"),
+                             F.lit(refresh).alias("refresh")))
+    answers = serve_forecasts(requests, daily, store_path)
+    return answers.select("channel_title", "date", "predicted_views")

@@ -22,6 +22,8 @@ FORECAST_CHANNEL = "Brightfold Daily Mix"
 SERIES_TITLE = "Velora Kitchen"
 HISTORY_NAME = " velora KITCHEN "
 TITLE_PATTERN = "kitchen$"
+HISTORY_FALLBACK_NAME = "kitchen"
+SEARCH_QUERY = "news"
 
 
 def _raw(spark: SparkSession, root: str) -> DataFrame:
@@ -246,6 +248,16 @@ def history_exact(spark: SparkSession, root: str, name: str = HISTORY_NAME) -> D
     return lookup.history_exact(_daily(spark, root), name)
 
 
+def channel_history(spark: SparkSession, root: str, name: str = HISTORY_FALLBACK_NAME) -> DataFrame:
+    """History of one typed name: exact match first, pattern match as fallback."""
+    return lookup.channel_history(_fixed_daily(spark, root), name)
+
+
+def search_channels(spark: SparkSession, root: str, q: str = SEARCH_QUERY) -> DataFrame:
+    """Up to 20 titles matching one search query."""
+    return lookup.search_channels(_daily(spark, root), q)
+
+
 def pattern_match_titles(spark: SparkSession, root: str, pattern: str = TITLE_PATTERN) -> DataFrame:
     return lookup.pattern_match_titles(_daily(spark, root), pattern)
 
