@@ -20,7 +20,7 @@ COUNTER_CASES = [
     ("+7", 7), ("007", 7), ("3.", 3), ("n/a", None), ("", None), ("-", None), ("1e3", None),
     ("98765432109876543210", None), ("9223372036854775807", 9223372036854775807),
     ("-9223372036854775808", -9223372036854775808), ("1.2.3", None), ("\t5", None),
-    (None, None), (".", None),
+    (None, None), (".", None), ("12\n", None), ("+", None), ("-0", 0), ("+.9", 0),
 ]
 
 
@@ -42,7 +42,7 @@ ISO_CASES = [
     ("2026-01-03T17:00:02.123456789+05:30", _utc(2026, 1, 3, 11, 30, 2, 123456)),
     ("30/11/2025 22:55", None), ("not a time", None), ("2026-02-30T01:00:00Z", None),
     ("2026-01-03T24:00:00Z", None), ("2026-01-03T17:00:60Z", None), ("", None), (None, None),
-    ("2026-01-03T17:00:02.000Z ", None), ("2026-1-3", None),
+    ("2026-01-03T17:00:02.000Z ", None), ("2026-1-3", None), ("2026-01-03T17:00:02Z\n", None),
 ]
 
 

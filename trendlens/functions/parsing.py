@@ -12,20 +12,20 @@ from pyspark.sql import functions as F
 
 # A counter is an optional sign and digits with at most one '.', and at least
 # one digit; the integer part is kept (truncated toward zero).
-COUNTER_TEXT = r"^[+-]?(\d+\.?\d*|\.\d+)$"
+COUNTER_TEXT = r"^[+-]?(\d+\.?\d*|\.\d+)\z"
 
 # ISO-8601 instants: date, optional 'T' or space + HH:mm[:ss[.fraction]],
 # optional 'Z' or +hh:mm / -hh:mm offset.  No zone means UTC.
 ISO_INSTANT = (r"^(\d{4})-(\d{2})-(\d{2})"
-               r"(?:[T ](\d{2}):(\d{2})(?::(\d{2})(?:\.(\d+))?)?(Z|[+-]\d{2}:\d{2})?)?$")
+               r"(?:[T ](\d{2}):(\d{2})(?::(\d{2})(?:\.(\d+))?)?(Z|[+-]\d{2}:\d{2})?)?\z")
 
 # The same shape as a datetime pattern (the regular expression above decides
 # which text qualifies; the pattern then reads it, rejecting impossible dates).
 ISO_FORMAT = "yyyy-MM-dd[['T'][ ]HH:mm[:ss[.SSSSSSSSS]]]XXX"
-ZONE_SUFFIX = r"(Z|[+-]\d{2}:\d{2})$"
+ZONE_SUFFIX = r"(Z|[+-]\d{2}:\d{2})\z"
 
 # Trending day as exported: yy.dd.mm with a two-digit year in 2000-2099.
-TRENDING_DAY = r"^(\d{2})\.(\d{2})\.(\d{2})$"
+TRENDING_DAY = r"^(\d{2})\.(\d{2})\.(\d{2})\z"
 
 MICROS_PER_DAY = 86_400_000_000
 
@@ -40,9 +40,9 @@ def counter_to_long(text: Column | str) -> Column:
     Any other text ('n/a', '', '-', '1e3', out of 64-bit range) gives NULL.
     """
     t = F.trim(_col(text))
-    whole = F.regexp_replace(t, r"\.\d*$", "")
-    value = F.coalesce(whole.try_cast("bigint"), F.when(whole.isin("", "+", "-"), F.lit(0).cast("bigint")))
-    return F.when(t.rlike(COUNTER_TEXT), value)
+    whole = F.regexp_replace(t, r"\.\d*\z", "")            # drop the fraction
+    signed = F.regexp_replace(whole, r"^([+-]?)\z", "$10")  # '', '-', '+' are zero
+    return F.when(t.rlike(COUNTER_TEXT), signed.try_cast("bigint"))
 
 
 def iso_to_timestamp(text: Column | str) -> Column:
