@@ -102,3 +102,23 @@ def test_percent_labels(spark):
     got = _one(spark, percent_label("x", 2), [0.25, 5 / 9, None, 1.5], "x double")
     assert got == ["25.00%", "55.56%", None, "150.00%"]
     assert _one(spark, percent_label("x", 1), [5 / 9, 4 / 9], "x double") == ["55.6%", "44.4%"]
+
+
+def test_fixed_matches_exact_decimal_rounding(spark):
+    import random
+    from decimal import ROUND_HALF_UP, Decimal
+
+    rng = random.Random(5)
+    values = [rng.uniform(-1e4, 1e4) for _ in range(1500)]
+    values += [k / 8 for k in range(-400, 400)]          # exact binary ties
+    values += [round(rng.uniform(0, 100), 2) for _ in range(500)]  # shortest-repr ties
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    for d in (1, 2):
+        got = [r[0] for r in df.select(fixed("x", d)).collect()]
+        q = Decimal(1).scaleb(-d)
+        for v, g in zip(values, got):
+            want = Decimal(v).quantize(q, rounding=ROUND_HALF_UP)
+            text = f"{want:.{d}f}"
+            if text.startswith("-") and Decimal(text) == 0 and v > -0.0:
+                text = text[1:]
+            assert g == text, (v, d, g, text)

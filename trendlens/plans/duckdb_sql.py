@@ -272,6 +272,56 @@ FROM test t JOIN fc f ON t.channel_title = f.channel_title AND t.step = f.step
 GROUP BY t.channel_title
 """
 
+def fixed_sql(x: str, decimals: int) -> str:
+    """x with exactly ``decimals`` decimals, the exact binary value rounded
+    half up (exact ties are the doubles m / 2^(decimals+1) with m odd)."""
+    scale = float(2 ** (decimals + 1))
+    v = f"(CAST({x} AS DOUBLE) + 0.0)"
+    tie = f"({v} * {scale} = floor({v} * {scale}) AND abs(({v} * {scale}) % 2) = 1)"
+    return (f"CASE WHEN {v} IS NULL THEN NULL WHEN {tie} "
+            f"THEN printf('%.{decimals}f', round({v}, {decimals})) "
+            f"ELSE printf('%.{decimals}f', {v}) END")
+
+
+def count_label_sql(n: str) -> str:
+    d = f"CAST({n} AS DOUBLE)"
+    return (f"CASE WHEN {n} IS NULL THEN NULL "
+            f"WHEN {d} >= 1000000 THEN {fixed_sql(d + ' / 1000000.0', 1)} || 'M' "
+            f"WHEN {d} >= 1000 THEN {fixed_sql(d + ' / 1000.0', 1)} || 'K' "
+            f"ELSE CAST({n} AS VARCHAR) END")
+
+
+def percent_label_sql(x: str, decimals: int) -> str:
+    return f"CASE WHEN {x} IS NULL THEN NULL ELSE {fixed_sql(f'CAST({x} AS DOUBLE) * 100.0', decimals)} || '%' END"
+
+
+COUNT_LABELS = f"""
+SELECT channel_title, total_views, {count_label_sql('total_views')} AS views_label
+FROM ({CHANNEL_TOTALS})
+"""
+
+PERCENT_LABELS = f"""
+SELECT category_id, {percent_label_sql('avg_engagement', 2)} AS engagement_pct,
+       {percent_label_sql('share', 1)} AS share_pct
+FROM ({CATEGORY_SHARE})
+"""
+
+LEADERBOARD_REPORT = f"""
+SELECT CAST(row_number() OVER (ORDER BY total_views DESC NULLS LAST, channel_title ASC NULLS FIRST) AS INTEGER)
+         AS rank, channel_title, total_views, total_likes, {count_label_sql('total_views')} AS views_label
+FROM ({TOP_CHANNELS})
+ORDER BY rank LIMIT 20
+"""
+
+CATEGORY_REPORT = f"""
+SELECT CAST(row_number() OVER (ORDER BY avg_engagement DESC NULLS LAST, category_id ASC NULLS FIRST) AS INTEGER)
+         AS rank,
+       CASE WHEN category_id IS NULL THEN NULL ELSE 'Category ' || category_id END AS label,
+       {percent_label_sql('avg_engagement', 2)} AS engagement_pct,
+       {percent_label_sql('share', 1)} AS share_pct
+FROM ({CATEGORY_SHARE})
+"""
+
 BY_QUERY = {
     "clean_videos": CLEAN_VIDEOS,
     "cast_counters": CAST_COUNTERS,
@@ -306,4 +356,8 @@ BY_QUERY = {
     "saved_forecast_error": SAVED_FORECAST_ERROR,
     "serve_leaderboard_requests": SERVE_LEADERBOARD_REQUESTS,
     "forecast_backtest": FORECAST_BACKTEST,
+    "count_labels": COUNT_LABELS,
+    "percent_labels": PERCENT_LABELS,
+    "leaderboard_report": LEADERBOARD_REPORT,
+    "category_report": CATEGORY_REPORT,
 }
