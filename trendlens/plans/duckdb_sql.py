@@ -322,6 +322,30 @@ SELECT CAST(row_number() OVER (ORDER BY avg_engagement DESC NULLS LAST, category
 FROM ({CATEGORY_SHARE})
 """
 
+FORECAST_STORE_SAVE = f"""
+WITH fa AS ({FORECAST_ALL}),
+st AS (SELECT channel_title, date, predicted_views FROM saved_forecasts)
+SELECT channel_title, date, predicted_views FROM fa
+WHERE channel_title IN (SELECT channel_title FROM st)
+UNION ALL
+SELECT channel_title, date, predicted_views FROM st
+WHERE channel_title NOT IN (SELECT channel_title FROM fa)
+"""
+
+PARTITIONED_VIDEOS_SINK = f"""
+SELECT country, count(*) AS rows, CAST(sum(views) AS BIGINT) AS views_total
+FROM ({CLEAN_VIDEOS}) GROUP BY country
+"""
+
+COMPUTE_METRICS = f"""
+SELECT 'top_channels' AS table_name, count(*) AS row_count, CAST(sum(total_views) AS BIGINT) AS views_total
+FROM ({TOP_CHANNELS})
+UNION ALL
+SELECT 'daily_views', count(*), CAST(sum(daily_views) AS BIGINT) FROM ({DAILY_VIEWS})
+UNION ALL
+SELECT 'category_engagement', count(*), CAST(sum(sum_views) AS BIGINT) FROM ({CATEGORY_ENGAGEMENT})
+"""
+
 BY_QUERY = {
     "clean_videos": CLEAN_VIDEOS,
     "cast_counters": CAST_COUNTERS,
@@ -360,4 +384,12 @@ BY_QUERY = {
     "percent_labels": PERCENT_LABELS,
     "leaderboard_report": LEADERBOARD_REPORT,
     "category_report": CATEGORY_REPORT,
+    "forecast_store_save": FORECAST_STORE_SAVE,
+    "partitioned_videos_sink": PARTITIONED_VIDEOS_SINK,
+    "compute_metrics": COMPUTE_METRICS,
+    "parquet_roundtrip": CLEAN_VIDEOS,
+    "channel_totals_stream": CHANNEL_TOTALS,
+    "top_channels_stream": TOP_CHANNELS,
+    "daily_views_stream": DAILY_VIEWS,
+    "category_engagement_stream": CATEGORY_ENGAGEMENT,
 }
