@@ -9,7 +9,13 @@ no task sees all titles or all patterns, nothing passes through the driver,
 and only matching pairs are emitted.
 
 Matching uses Python's ``re`` (or plain substring search), compiled once per
-pattern and cell; an invalid expression matches nothing.  With ``top_k`` a
+pattern and cell; an invalid expression matches nothing.
+
+When the grid would test many pairs, patterns whose every match must
+contain a known literal (plain text, or text with '.' wildcards) are
+instead equi-joined on their rarest character 3-gram to an n-gram index of
+the titles, and only those candidate pairs are tested; the grid then only
+handles the remaining patterns.  Both ways are exact.  With ``top_k`` a
 cell emits only each pattern's first ``top_k`` matches in code-point order,
 and the final per-pattern top-k reads at most ``top_k * T`` candidates.
 """
@@ -22,10 +28,15 @@ import re
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType
+from pyspark.sql.types import BooleanType, StringType
 
 TITLE_BLOCK = 4096
 PATTERN_BLOCK = 256
+GRAM = 3
+# Above this many (title, pattern) tests the grid hands patterns with a
+# required literal to the n-gram index instead.
+INDEX_ABOVE_PAIRS = 20_000_000
+_META = set("|*+?{}()[]^$")
 
 
 def compile_pattern(pattern: str):
@@ -36,6 +47,89 @@ def compile_pattern(pattern: str):
         return None
 
 
+def required_literal(pattern: str | None, mode: str = "regex") -> str | None:
+    """The longest text every match of ``pattern`` must contain, when that
+    can be told simply: the pattern is plain characters, escaped punctuation
+    and '.' wildcards only (no alternation, groups, classes, anchors or
+    quantifiers), so each run between wildcards is required.  None when the
+    pattern is more complex or the longest run is shorter than an n-gram."""
+    if pattern is None:
+        return None
+    if mode == "literal":
+        return pattern if len(pattern) >= GRAM else None
+    runs, cur, i = [], [], 0
+    while i < len(pattern):
+        c = pattern[i]
+        if c == "\\":
+            if i + 1 < len(pattern) and not pattern[i + 1].isalnum() and pattern[i + 1] != "_":
+                cur.append(pattern[i + 1])
+                i += 2
+                continue
+            return None
+        if c in _META:
+            return None
+        if c == ".":
+            runs.append("".join(cur))
+            cur = []
+        else:
+            cur.append(c)
+        i += 1
+    runs.append("".join(cur))
+    best = max(runs, key=len)
+    return best if len(best) >= GRAM else None
+
+
+@F.pandas_udf(StringType())
+def _required_regex_literal(patterns: pd.Series) -> pd.Series:
+    return patterns.map(lambda p: required_literal(p, "regex"))
+
+
+@F.pandas_udf(BooleanType())
+def _regex_search(patterns: pd.Series, texts: pd.Series) -> pd.Series:
+    cache: dict = {}
+    out = []
+    for p, t in zip(patterns, texts):
+        if p not in cache:
+            cache[p] = compile_pattern(p)
+        rx = cache[p]
+        out.append(rx is not None and t is not None and rx.search(t) is not None)
+    return pd.Series(out, dtype=bool)
+
+
+def _grams(text):
+    """Distinct n-grams (by code point) of a text column."""
+    n = F.length(text)
+    starts = F.sequence(F.lit(1), F.greatest(n - (GRAM - 1), F.lit(1)))
+    return F.array_distinct(F.filter(F.transform(starts, lambda i: F.substring(text, i, GRAM)),
+                                     lambda g: F.length(g) == GRAM))
+
+
+def _index_join(pats: DataFrame, texts: DataFrame, mode: str, top_k: int | None) -> DataFrame:
+    """Exact matches for patterns with a required literal (column
+    ``_literal``): each pattern is joined, on its rarest n-gram, to the
+    titles containing that n-gram, and only those candidates are tested.
+    A literal with an n-gram no title has matches nothing."""
+    index = texts.select("channel_title", "_text", F.explode(_grams(F.col("_text"))).alias("_gram"))
+    freq = index.groupBy("_gram").agg(F.count(F.lit(1)).alias("_freq"))
+    wanted = pats.select("pattern", F.explode(_grams(F.col("_literal"))).alias("_gram"))
+    chosen = (wanted.join(freq, "_gram", "left")
+              .groupBy("pattern")
+              .agg(F.min_by("_gram", "_freq").alias("_gram"),
+                   F.count_if(F.col("_freq").isNull()).alias("_missing"))
+              .where(F.col("_missing") == 0).select("pattern", "_gram"))
+    candidates = chosen.join(index, "_gram").select("pattern", "channel_title", "_text")
+    if mode == "literal":
+        hit = F.col("_text").contains(F.col("pattern"))
+    else:
+        hit = _regex_search(F.col("pattern"), F.col("_text"))
+    found = candidates.where(hit).select("pattern", "channel_title")
+    if top_k is None:
+        return found
+    w = Window.partitionBy("pattern").orderBy("channel_title")
+    return (found.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= top_k)
+            .select("pattern", "channel_title"))
+
+
 @F.pandas_udf(BooleanType())
 def is_valid_pattern(patterns: pd.Series) -> pd.Series:
     """Whether each text is a valid regular expression."""
@@ -75,7 +169,7 @@ def _cell_matcher(mode: str, top_k: int | None):
 
 
 def pattern_join(patterns: DataFrame, titles: DataFrame, mode: str = "regex",
-                 top_k: int | None = None) -> DataFrame:
+                 top_k: int | None = None, index_above: int = INDEX_ABOVE_PAIRS) -> DataFrame:
     """Pairs (pattern, channel_title) where ``_text`` of the title contains a
     match of ``pattern`` (a regular expression, or plain text when
     ``mode='literal'``).
@@ -92,6 +186,23 @@ def pattern_join(patterns: DataFrame, titles: DataFrame, mode: str = "regex",
     pats = patterns.select("pattern").where(F.col("pattern").isNotNull()).distinct().checkpoint()
     texts = titles.select("channel_title", "_text").distinct().checkpoint()
     n_pat, n_txt = pats.count(), texts.count()
+    if n_pat * n_txt > index_above:
+        # Large inputs: patterns with a required literal go through the
+        # n-gram index; only the rest are matched on the grid.
+        literal = (F.when(F.length("pattern") >= GRAM, F.col("pattern")) if mode == "literal"
+                   else _required_regex_literal(F.col("pattern")))
+        split = pats.withColumn("_literal", literal).checkpoint()
+        by_index = _index_join(split.where(F.col("_literal").isNotNull()), texts, mode, top_k)
+        rest = split.where(F.col("_literal").isNull()).select("pattern")
+        return by_index.unionByName(_grid(rest, texts, mode, top_k))
+    return _grid(pats, texts, mode, top_k, n_pat, n_txt)
+
+
+def _grid(pats: DataFrame, texts: DataFrame, mode: str, top_k: int | None,
+          n_pat: int | None = None, n_txt: int | None = None) -> DataFrame:
+    """Match every pattern against every title, one grid cell per task."""
+    n_pat = pats.count() if n_pat is None else n_pat
+    n_txt = texts.count() if n_txt is None else n_txt
     t_blocks = max(1, math.ceil(n_txt / TITLE_BLOCK))
     p_blocks = max(1, math.ceil(n_pat / PATTERN_BLOCK))
     # Cell ids are INT on both sides: the two sides are hash-partitioned
