@@ -132,3 +132,36 @@ def test_batch_serving_reads_store_as_before_the_job(spark):
     got = ordered.groupBy("request_id").count().collect()
     assert sorted(tuple(r) for r in got) == [(1, 7), (2, 7), (3, 7)]
     assert len([r for r in forecast_store.read_store(spark, path).collect() if r[0] == "A"]) == 7
+
+
+def test_forecast_stream_over_several_batches_and_restarts(spark):
+    import tempfile
+
+    from trendlens.streaming.requests import forecast_requests_stream, read_answers
+    from trendlens.streaming.sources import stream_files
+
+    root = data_dir("odd")
+    want, final_store = _brute_force(spark, root, in_order=True)
+    reqs = spark.read.parquet(f"{root}/api_requests.parquet")
+    # Requests land in three deliveries in time order; every delivery also
+    # repeats a few earlier requests, which must not be answered again.
+    cuts = [r[0] for r in reqs.selectExpr("percentile_approx(requested_at, array(0.33, 0.66))").collect()][0]
+    base = tempfile.mkdtemp(prefix="run-")
+    path = work_dir(spark, "store-test")
+    forecast_store.create_store(spark.read.parquet(f"{root}/saved_forecasts.parquet"), path)
+    daily = queries.daily_views(spark, root).checkpoint()
+    bounds = [None, cuts[0], cuts[1], None]
+    for k in range(3):
+        part = reqs
+        if bounds[k] is not None:
+            part = part.where(F.col("requested_at") > bounds[k])
+        if bounds[k + 1] is not None:
+            part = part.where(F.col("requested_at") <= bounds[k + 1])
+        repeats = reqs.where(F.col("requested_at") <= bounds[k]).limit(5) if bounds[k] is not None else None
+        (part if repeats is None else part.unionByName(repeats)).write.mode("append").parquet(f"{base}/src")
+        forecast_requests_stream(stream_files(spark, f"{base}/src", reqs.schema), daily, path,
+                                 f"{base}/answers", f"{base}/cp")
+    got = [tuple(r) for r in read_answers(spark, f"{base}/answers").collect()]
+    assert_same_rows(got, want)
+    stored = [(r[0], r[1], r[2]) for r in forecast_store.read_store(spark, path).collect()]
+    assert_same_rows(stored, [(t, d, p) for t, rows in final_store.items() for d, p in rows])
