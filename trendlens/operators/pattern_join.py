@@ -30,6 +30,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType
 
+from trendlens.session import materialize
+
 TITLE_BLOCK = 4096
 PATTERN_BLOCK = 256
 GRAM = 3
@@ -183,15 +185,15 @@ def pattern_join(patterns: DataFrame, titles: DataFrame, mode: str = "regex",
         raise ValueError("mode is 'regex' or 'literal'")
     # Both inputs are materialised once (reliable checkpoints in the shared
     # folder): they are counted to size the grid and then read again by it.
-    pats = patterns.select("pattern").where(F.col("pattern").isNotNull()).distinct().checkpoint()
-    texts = titles.select("channel_title", "_text").distinct().checkpoint()
+    pats = materialize(patterns.select("pattern").where(F.col("pattern").isNotNull()).distinct())
+    texts = materialize(titles.select("channel_title", "_text").distinct())
     n_pat, n_txt = pats.count(), texts.count()
     if n_pat * n_txt > index_above:
         # Large inputs: patterns with a required literal go through the
         # n-gram index; only the rest are matched on the grid.
         literal = (F.when(F.length("pattern") >= GRAM, F.col("pattern")) if mode == "literal"
                    else _required_regex_literal(F.col("pattern")))
-        split = pats.withColumn("_literal", literal).checkpoint()
+        split = materialize(pats.withColumn("_literal", literal))
         by_index = _index_join(split.where(F.col("_literal").isNotNull()), texts, mode, top_k)
         rest = split.where(F.col("_literal").isNull()).select("pattern")
         return by_index.unionByName(_grid(rest, texts, mode, top_k))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from trendlens.operators import forecast
 from trendlens.plans import forecast_store
 from trendlens.plans.serving import forecast_names
+from trendlens.session import materialize
 
 ANSWER_COLUMNS = ["request_id", "channel_title", "date", "predicted_views"]
 
@@ -31,12 +32,12 @@ def serve_forecasts(requests: DataFrame, daily: DataFrame, store_path: str) -> D
                         | F.col("_stored").isNull())
             .select("request_id", "name", "_compute"))
     wanted = reqs.where("_compute").select(F.col("name").alias("channel_title")).distinct()
-    fresh = forecast.forecast(daily.join(wanted, "channel_title", "left_semi")).checkpoint()
+    fresh = materialize(forecast.forecast(daily.join(wanted, "channel_title", "left_semi")))
     from_fresh = (reqs.where("_compute").join(fresh, reqs["name"] == fresh["channel_title"])
                   .select(*ANSWER_COLUMNS))
     from_store = (reqs.where(~F.col("_compute")).join(stored, reqs["name"] == stored["channel_title"])
                   .select(*ANSWER_COLUMNS))
-    answers = from_fresh.unionByName(from_store).checkpoint()
+    answers = materialize(from_fresh.unionByName(from_store))
     forecast_store.save_forecasts(spark, fresh, store_path)
     return answers
 
@@ -69,7 +70,7 @@ def serve_forecasts_in_order(requests: DataFrame, daily: DataFrame,
     reqs = reqs.join(stored_titles, "name", "left").join(first_refresh, "name", "left")
     wanted = (reqs.where(F.col("_stored").isNull() | F.col("_first").isNotNull())
               .select(F.col("name").alias("channel_title")).distinct())
-    fresh = forecast.forecast(daily.join(wanted, "channel_title", "left_semi")).checkpoint()
+    fresh = materialize(forecast.forecast(daily.join(wanted, "channel_title", "left_semi")))
     fresh_titles = fresh.select(F.col("channel_title").alias("name")).distinct() \
         .withColumn("_has_fresh", F.lit(True))
     reqs = reqs.join(fresh_titles, "name", "left")
@@ -80,7 +81,7 @@ def serve_forecasts_in_order(requests: DataFrame, daily: DataFrame,
                   .select(*ANSWER_COLUMNS))
     from_store = (reqs.where(~F.col("_fresh")).join(stored, reqs["name"] == stored["channel_title"])
                   .select(*ANSWER_COLUMNS))
-    return from_fresh.unionByName(from_store).checkpoint(), fresh
+    return materialize(from_fresh.unionByName(from_store)), fresh
 
 
 def get_or_compute(daily: DataFrame, names: DataFrame, store_path: str,

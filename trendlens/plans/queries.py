@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from trendlens.operators import approx, clean, forecast, lookup, metrics, reports, videos
 from trendlens.plans import forecast_store, jobs, serving
-from trendlens.session import work_dir
+from trendlens.session import materialize, work_dir
 from trendlens.sources import csv_exports, json_records
 from trendlens.sources.tables import read_table, table_path, write_table, write_videos
 
@@ -41,7 +41,7 @@ def _daily(spark: SparkSession, root: str) -> DataFrame:
 def _fixed_daily(spark: SparkSession, root: str) -> DataFrame:
     """The daily series materialised once (a reliable checkpoint), for plans
     that read it several times and for runs that need it fixed."""
-    return _daily(spark, root).checkpoint()
+    return materialize(_daily(spark, root))
 
 
 def _categories(spark: SparkSession, root: str) -> DataFrame:
@@ -191,7 +191,7 @@ def roll_forward(spark: SparkSession, root: str) -> DataFrame:
 
 def forecast_all(spark: SparkSession, root: str) -> DataFrame:
     """Forecast every channel and store the result in a fresh forecast store."""
-    result = forecast.forecast(_daily(spark, root)).checkpoint()
+    result = materialize(forecast.forecast(_daily(spark, root)))
     forecast_store.save_forecasts(spark, result, work_dir(spark, "forecast-store"))
     return result
 
@@ -218,7 +218,7 @@ def _seeded_store(spark: SparkSession, root: str) -> str:
 def forecast_channel(spark: SparkSession, root: str, channel: str = FORECAST_CHANNEL) -> DataFrame:
     """Forecast one exact title and store it, replacing its earlier forecast."""
     daily = forecast.channel_series(_daily(spark, root), channel)
-    result = forecast.forecast(daily).checkpoint()
+    result = materialize(forecast.forecast(daily))
     forecast_store.save_forecasts(spark, result, _seeded_store(spark, root))
     return result
 

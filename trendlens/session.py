@@ -58,3 +58,12 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder under the shared checkpoint root for one run."""
     return f"{checkpoint_root(spark)}/trendlens/{label}-{uuid.uuid4().hex}"
+
+
+def materialize(df):
+    """Write ``df`` once to the shared checkpoint folder and read it back
+    from there (a reliable checkpoint): later reads do not recompute it, and
+    the lineage to its inputs is cut, so a lost executor costs a re-read,
+    not a recomputation."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()

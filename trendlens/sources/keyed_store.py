@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
-from trendlens.session import checkpoint_root
+from trendlens.session import materialize
 
 DEFAULT_BUCKETS = 64
 
@@ -60,9 +60,8 @@ def replace_keys(new_rows: DataFrame, path: str, keys: list[str],
     """Make the stored rows of every key in ``new_rows`` exactly its rows in
     ``new_rows``; rows of all other keys stay as stored, repeats included."""
     spark = new_rows.sparkSession
-    checkpoint_root(spark)
     schema = new_rows.schema
-    fresh = new_rows.withColumn("bucket", bucket_of(keys, buckets)).checkpoint()
+    fresh = materialize(new_rows.withColumn("bucket", bucket_of(keys, buckets)))
     # At most ``buckets`` values, a fixed bound, so collecting them is safe.
     touched = [r[0] for r in fresh.select("bucket").distinct().collect()]
     if not touched:
@@ -76,5 +75,5 @@ def replace_keys(new_rows: DataFrame, path: str, keys: list[str],
     fresh_keys = fresh.select(*keys).distinct()
     cond = [stored[k].eqNullSafe(fresh_keys[k]) for k in keys]
     kept = stored.join(fresh_keys, cond, "left_anti")
-    content = kept.unionByName(fresh).checkpoint()
+    content = materialize(kept.unionByName(fresh))
     _write(content, path, True)

@@ -16,7 +16,7 @@ from pyspark.sql.utils import AnalysisException
 
 from trendlens.plans import forecast_store, serving
 from trendlens.plans.forecasting import serve_forecasts_in_order
-from trendlens.session import checkpoint_root
+from trendlens.session import materialize
 from trendlens.streaming.sources import run_until_caught_up
 
 
@@ -32,8 +32,7 @@ def _materialised(batch: DataFrame) -> DataFrame:
     would re-run the stateful de-duplication, so it runs exactly once and
     every later read comes from the checkpointed rows.
     """
-    checkpoint_root(batch.sparkSession)
-    return batch.checkpoint()
+    return materialize(batch)
 
 
 def _write_batch(answers: DataFrame, out_path: str, batch_id: int) -> None:
