@@ -113,8 +113,16 @@ def roll_forward(models: DataFrame, horizon: int = HORIZON) -> DataFrame:
                     F.greatest(F.col("_p"), F.lit(0.0)).alias("predicted_views")))
 
 
-def forecast(daily: DataFrame, horizon: int = HORIZON, min_rows: int = MIN_ROWS) -> DataFrame:
-    """(channel_title, date, predicted_views) for every forecastable channel."""
+def forecast(daily: DataFrame, horizon: int = HORIZON, min_rows: int = MIN_ROWS,
+             channels: DataFrame | list[str] | None = None) -> DataFrame:
+    """(channel_title, date, predicted_views) for every forecastable channel,
+    or only for ``channels`` (exact titles, as a list or a DataFrame with a
+    ``channel_title`` column), which are semi-joined to the series first."""
+    if channels is not None:
+        if isinstance(channels, list):
+            channels = daily.sparkSession.createDataFrame(
+                [(c,) for c in channels], "channel_title string")
+        daily = daily.join(channels.select("channel_title").distinct(), "channel_title", "left_semi")
     models = fit_models(training_pairs(daily, min_rows))
     return roll_forward(models, horizon).select("channel_title", "date", "predicted_views")
 
