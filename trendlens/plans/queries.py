@@ -191,9 +191,10 @@ def roll_forward(spark: SparkSession, root: str) -> DataFrame:
 
 def forecast_all(spark: SparkSession, root: str) -> DataFrame:
     """Forecast every channel and store the result in a fresh forecast store."""
-    result = materialize(forecast.forecast(_daily(spark, root)))
-    forecast_store.save_forecasts(spark, result, work_dir(spark, "forecast-store"))
-    return result
+    path = work_dir(spark, "forecast-store")
+    forecast_store.save_forecasts(spark, forecast.forecast(_daily(spark, root)), path)
+    # The store is new, so it holds exactly the rows just forecast.
+    return forecast_store.read_store(spark, path).select("channel_title", "date", "predicted_views")
 
 
 def forecast_long_horizon(spark: SparkSession, root: str) -> DataFrame:
