@@ -59,98 +59,121 @@ def _saved(spark: SparkSession, root: str) -> DataFrame:
 # --- cleaning -------------------------------------------------------------
 
 def clean_videos(spark: SparkSession, root: str) -> DataFrame:
+    """Typed video rows: BIGINT counters, publish instant and engagement ratio; every row and column kept."""
     return _videos(spark, root)
 
 
 def cast_counters(spark: SparkSession, root: str) -> DataFrame:
+    """Identity columns with views, likes and comments typed as BIGINT (bad text is NULL)."""
     return clean.counter_columns(_raw(spark, root))
 
 
 def parse_publish_time(spark: SparkSession, root: str) -> DataFrame:
+    """Each distinct publish-time text with the instant it denotes (NULL when it is not ISO-8601)."""
     return clean.publish_time_values(_raw(spark, root))
 
 
 def engagement_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Per record: typed counters and (likes + comments) / views."""
     return clean.engagement_rate(_raw(spark, root))
 
 
 def cleaning_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per typed field: how many values were missing, failed to parse, or parsed."""
     return clean.cleaning_report(_raw(spark, root))
 
 
 # --- summaries ------------------------------------------------------------
 
 def channel_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Total views and likes per exact channel title."""
     return metrics.channel_totals(_videos(spark, root))
 
 
 def top_channels(spark: SparkSession, root: str) -> DataFrame:
+    """The stored leaderboard: the 50 titles with the most views."""
     return metrics.top_channels(_videos(spark, root))
 
 
 def daily_views(spark: SparkSession, root: str) -> DataFrame:
+    """Views and likes per exact title and UTC publish day."""
     return _daily(spark, root)
 
 
 def category_engagement(spark: SparkSession, root: str) -> DataFrame:
+    """Mean record engagement and total views per category code."""
     return _categories(spark, root)
 
 
 def distinct_channels(spark: SparkSession, root: str) -> DataFrame:
+    """The distinct exact titles of the daily series."""
     return metrics.distinct_channels(_daily(spark, root))
 
 
 def category_share(spark: SparkSession, root: str) -> DataFrame:
+    """Each category's share of the summed mean engagement (the pie slices)."""
     return metrics.category_share(_categories(spark, root))
 
 
 def category_ranking(spark: SparkSession, root: str) -> DataFrame:
+    """Categories ranked by mean engagement, as the category endpoint serves them."""
     return metrics.category_ranking(_categories(spark, root))
 
 
 def daily_feed(spark: SparkSession, root: str) -> DataFrame:
+    """All daily rows by title then date, the date as text (the trend chart's feed)."""
     return metrics.daily_feed(_daily(spark, root))
 
 
 def daily_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Views, likes and channel rows per publish day over all channels."""
     return metrics.daily_totals(_daily(spark, root))
 
 
 def top_channels_by_country(spark: SparkSession, root: str) -> DataFrame:
+    """The ten titles with the most views in each market."""
     return metrics.top_channels_by_country(_videos(spark, root))
 
 
 def category_engagement_by_country(spark: SparkSession, root: str) -> DataFrame:
+    """Mean engagement and total views per market and category."""
     return metrics.category_engagement_by_country(_videos(spark, root))
 
 
 def video_trending_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per video and market: first and last trending day, days, records, peak views."""
     return videos.video_trending_summary(_videos(spark, root))
 
 
 def channel_reach(spark: SparkSession, root: str) -> DataFrame:
+    """Per channel: distinct (video, market) pairs and the sum of their peak views."""
     return videos.channel_reach(_videos(spark, root))
 
 
 # --- reports --------------------------------------------------------------
 
 def count_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Compact K/M label for every channel's total views."""
     return reports.count_labels(metrics.channel_totals(_videos(spark, root)))
 
 
 def percent_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Engagement and pie-share percentage labels per category."""
     return reports.percent_labels(metrics.category_share(_categories(spark, root)))
 
 
 def leaderboard_report(spark: SparkSession, root: str) -> DataFrame:
+    """The dashboard's top-20 table with a views label."""
     return reports.leaderboard_report(metrics.top_channels(_videos(spark, root)))
 
 
 def category_report(spark: SparkSession, root: str) -> DataFrame:
+    """The dashboard's category table: name, engagement percent, share percent."""
     return reports.category_report(_categories(spark, root))
 
 
 def channel_timeline(spark: SparkSession, root: str) -> DataFrame:
+    """Per forecast channel: actual daily views then predicted views, for the channel chart."""
     daily = _fixed_daily(spark, root)
     return reports.timeline(daily, forecast.forecast(daily))
 
@@ -158,34 +181,42 @@ def channel_timeline(spark: SparkSession, root: str) -> DataFrame:
 # --- forecasting ----------------------------------------------------------
 
 def channel_series(spark: SparkSession, root: str, title: str = SERIES_TITLE) -> DataFrame:
+    """The daily rows of one exact, case-sensitive title."""
     return forecast.channel_series(_daily(spark, root), title)
 
 
 def eligible_series(spark: SparkSession, root: str) -> DataFrame:
+    """Daily rows of titles with at least three daily rows."""
     return forecast.eligible_series(_daily(spark, root))
 
 
 def lag_feature(spark: SparkSession, root: str) -> DataFrame:
+    """Each daily row with the previous row's views of the same title."""
     return forecast.with_previous_views(_daily(spark, root))
 
 
 def training_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """(previous views, views) regression pairs of eligible titles."""
     return forecast.training_pairs(_daily(spark, root))
 
 
 def fit_models(spark: SparkSession, root: str) -> DataFrame:
+    """Least-squares AR(1) line per title, with the observation to forecast from."""
     return forecast.fit_models(forecast.training_pairs(_daily(spark, root)))
 
 
 def latest_observation(spark: SparkSession, root: str) -> DataFrame:
+    """Per title, the date and views of its newest training pair."""
     return forecast.latest_observation(forecast.training_pairs(_daily(spark, root)))
 
 
 def predict_next(spark: SparkSession, root: str) -> DataFrame:
+    """One-step prediction per title: the day after its newest observation."""
     return forecast.predict_next(fit_models(spark, root))
 
 
 def roll_forward(spark: SparkSession, root: str) -> DataFrame:
+    """Seven recursive forecast steps per fitted title, floored at zero."""
     return forecast.roll_forward(fit_models(spark, root), forecast.HORIZON)
 
 
@@ -198,14 +229,17 @@ def forecast_all(spark: SparkSession, root: str) -> DataFrame:
 
 
 def forecast_long_horizon(spark: SparkSession, root: str) -> DataFrame:
+    """Thirty-day recursive forecast per title (the same model rolled further)."""
     return forecast.forecast(_daily(spark, root), horizon=30)
 
 
 def forecast_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Forecast accuracy per title on its latest seven held-out pairs (MAE, RMSE)."""
     return forecast.backtest(_daily(spark, root))
 
 
 def saved_forecast_error(spark: SparkSession, root: str) -> DataFrame:
+    """Per stored title: days compared, MAE and bias of its stored predictions."""
     return forecast.saved_forecast_error(_saved(spark, root), _daily(spark, root))
 
 
@@ -234,18 +268,22 @@ def forecast_store_save(spark: SparkSession, root: str) -> DataFrame:
 
 
 def serve_forecast_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Answer every logged forecast request from the store, computing and
+    saving only what is missing or asked to refresh."""
     from trendlens.plans.forecasting import serve_forecasts
     path = _seeded_store(spark, root)
     return serve_forecasts(_requests(spark, root), _daily(spark, root), path)
 
 
 def missing_forecasts(spark: SparkSession, root: str) -> DataFrame:
+    """Requested channel names with no stored forecast under that exact title."""
     return serving.missing_forecasts(_requests(spark, root), _saved(spark, root))
 
 
 # --- lookups and serving ----------------------------------------------------
 
 def history_exact(spark: SparkSession, root: str, name: str = HISTORY_NAME) -> DataFrame:
+    """History of one typed name matched after trimming and lower-casing both sides."""
     return lookup.history_exact(_daily(spark, root), name)
 
 
@@ -260,35 +298,43 @@ def search_channels(spark: SparkSession, root: str, q: str = SEARCH_QUERY) -> Da
 
 
 def pattern_match_titles(spark: SparkSession, root: str, pattern: str = TITLE_PATTERN) -> DataFrame:
+    """Distinct titles whose lower-cased text contains a match of a regular expression."""
     return lookup.pattern_match_titles(_daily(spark, root), pattern)
 
 
 def resolve_channels(spark: SparkSession, root: str) -> DataFrame:
+    """Every distinct typed history name resolved to titles (exact, else pattern)."""
     keys = serving.history_keys(_requests(spark, root)).select("query")
     return lookup.resolve_channels(keys, _fixed_daily(spark, root))
 
 
 def serve_history_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Answer every logged history request with the daily rows its name resolves to."""
     return serving.answer_history(_requests(spark, root), _fixed_daily(spark, root))
 
 
 def serve_search_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Answer every logged search with up to 20 matching titles."""
     return serving.answer_search(_requests(spark, root), _daily(spark, root))
 
 
 def search_literal(spark: SparkSession, root: str) -> DataFrame:
+    """Answer every logged search treating the query as plain text."""
     return serving.answer_search(_requests(spark, root), _daily(spark, root), mode="literal")
 
 
 def serve_leaderboard_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Answer every logged top-channels request from the top-50 leaderboard."""
     return serving.answer_leaderboard(_requests(spark, root), metrics.top_channels(_videos(spark, root)))
 
 
 def request_resolution_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per history request: exact, pattern, invalid or no match, and how many titles."""
     return serving.resolution_report(_requests(spark, root), _fixed_daily(spark, root))
 
 
 def channel_page_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Per history request: the channel page's chart rows (history, then forecast)."""
     daily = _fixed_daily(spark, root)
 
     def forecasts_for(names: DataFrame) -> DataFrame:
@@ -300,27 +346,33 @@ def channel_page_requests(spark: SparkSession, root: str) -> DataFrame:
 # --- sources and sinks ------------------------------------------------------
 
 def csv_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Records of every delivered export file, text fields by header name."""
     return csv_exports.parse_exports(read_table(spark, root, "trending_files"))
 
 
 def file_delivery_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Per delivered file: record count and the first delivery it repeats."""
     return csv_exports.delivery_audit(read_table(spark, root, "trending_files"))
 
 
 def ingest_csv_exports(spark: SparkSession, root: str) -> DataFrame:
+    """Ingest every delivered export file into a fresh videos table and return it."""
     files = read_table(spark, root, "trending_files")
     return jobs.ingest(files, table_path(work_dir(spark, "ingest"), "videos"))
 
 
 def compute_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Build and store the three summaries; report each written table."""
     return jobs.compute_metrics(_videos(spark, root), work_dir(spark, "metrics"))
 
 
 def full_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Ingest the exports, then rebuild the summaries from the stored videos."""
     return jobs.full_refresh(read_table(spark, root, "trending_files"), work_dir(spark, "refresh"))
 
 
 def parquet_roundtrip(spark: SparkSession, root: str) -> DataFrame:
+    """Store the cleaned videos and read them back."""
     videos = _videos(spark, root)
     out = work_dir(spark, "roundtrip")
     write_table(videos, out, "videos")
@@ -328,6 +380,7 @@ def parquet_roundtrip(spark: SparkSession, root: str) -> DataFrame:
 
 
 def partitioned_videos_sink(spark: SparkSession, root: str) -> DataFrame:
+    """Store the cleaned videos by market; report rows per partition read back."""
     videos = _videos(spark, root)
     path = table_path(work_dir(spark, "videos"), "videos")
     write_videos(videos, path)
@@ -337,6 +390,7 @@ def partitioned_videos_sink(spark: SparkSession, root: str) -> DataFrame:
 
 
 def json_records_export(spark: SparkSession, root: str) -> DataFrame:
+    """Export leaderboard, daily feed and category ranking as JSON lines; return the records."""
     videos = _videos(spark, root)
     daily = metrics.daily_views(videos)
     sources = {
@@ -350,18 +404,22 @@ def json_records_export(spark: SparkSession, root: str) -> DataFrame:
 # --- approximate summaries ---------------------------------------------------
 
 def approx_distinct_videos_per_channel(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct videos per title (HLL sketch)."""
     return approx.approx_distinct_videos(_raw(spark, root))
 
 
 def approx_distinct_channels(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated number of distinct titles (HLL sketch)."""
     return approx.approx_distinct_channels(_raw(spark, root))
 
 
 def approx_engagement_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median and 90th percentile of engagement per category."""
     return approx.approx_engagement_quantiles(_videos(spark, root))
 
 
 def approx_top_channels(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate top 50 from bounded-memory per-task summaries."""
     return approx.approx_top_channels(_videos(spark, root))
 
 
@@ -385,6 +443,7 @@ def ingest_csv_stream(spark: SparkSession, root: str) -> DataFrame:
 
 
 def channel_totals_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Channel totals kept current from a stream of raw records; the stored table."""
     from trendlens.sources import keyed_store
     from trendlens.streaming.aggregates import channel_totals_stream as run
     from trendlens.streaming.sources import stream_table
@@ -395,6 +454,7 @@ def channel_totals_stream(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_channels_stream(spark: SparkSession, root: str) -> DataFrame:
+    """A top-50 leaderboard replaced after each streamed batch; the stored table."""
     from trendlens.streaming.aggregates import channel_totals_stream as run
     from trendlens.streaming.sources import stream_table
 
@@ -405,6 +465,7 @@ def top_channels_stream(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_views_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Daily views merged from a stream of raw records; the stored table."""
     from trendlens.sources import keyed_store
     from trendlens.streaming.aggregates import daily_views_stream as run
     from trendlens.streaming.sources import stream_table
@@ -415,6 +476,7 @@ def daily_views_stream(spark: SparkSession, root: str) -> DataFrame:
 
 
 def category_engagement_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Category engagement replaced after each streamed batch; the stored table."""
     from trendlens.streaming.aggregates import category_engagement_stream as run
     from trendlens.streaming.sources import stream_table
 
@@ -424,6 +486,7 @@ def category_engagement_stream(spark: SparkSession, root: str) -> DataFrame:
 
 
 def trending_day_counts_watermarked(spark: SparkSession, root: str) -> DataFrame:
+    """Records per market and trending day from a stream, finalised two days late."""
     from trendlens.streaming.aggregates import trending_day_counts
     from trendlens.streaming.sources import stream_table
 
@@ -433,6 +496,7 @@ def trending_day_counts_watermarked(spark: SparkSession, root: str) -> DataFrame
 
 
 def history_requests_stream(spark: SparkSession, root: str) -> DataFrame:
+    """History requests answered as they stream in, each request id once."""
     from trendlens.streaming.requests import history_requests_stream as run, read_answers
     from trendlens.streaming.sources import stream_table
 
@@ -442,6 +506,7 @@ def history_requests_stream(spark: SparkSession, root: str) -> DataFrame:
 
 
 def search_requests_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Searches answered as they stream in, each request id once."""
     from trendlens.streaming.requests import read_answers, search_requests_stream as run
     from trendlens.streaming.sources import stream_table
 
@@ -451,6 +516,7 @@ def search_requests_stream(spark: SparkSession, root: str) -> DataFrame:
 
 
 def forecast_requests_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Forecast requests served in arrival order against the store as they stream in."""
     from trendlens.streaming.requests import forecast_requests_stream as run, read_answers
     from trendlens.streaming.sources import stream_table
 
