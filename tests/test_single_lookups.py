@@ -56,3 +56,12 @@ def test_get_or_compute(spark):
     assert len([r for r in got if r[0] == "100%25"]) == 7      # computed and stored
     refreshed = get_or_compute(daily, names, path, refresh=True).collect()
     assert len(refreshed) == 14
+
+
+def test_get_or_compute_on_an_empty_store(spark):
+    rows = [("t", datetime.date(2024, 1, 1 + i), v, 1) for i, v in enumerate((10, 20, 30))]
+    daily = spark.createDataFrame(rows, "channel_title string, date date, daily_views bigint, daily_likes bigint")
+    path = work_dir(spark, "store-test")
+    names = spark.createDataFrame([("t",)], "name string")
+    assert len(get_or_compute(daily, names, path).collect()) == 7
+    assert len(forecast_store.read_store(spark, path).collect()) == 7

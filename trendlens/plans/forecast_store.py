@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (DateType, DoubleType, StringType, StructField, StructType,
                                TimestampType)
+from pyspark.sql.utils import AnalysisException
 
 from trendlens.sources import keyed_store
 
@@ -36,8 +37,12 @@ def create_store(rows: DataFrame, path: str, buckets: int = STORE_BUCKETS) -> st
 
 
 def read_store(spark: SparkSession, path: str) -> DataFrame:
-    """All stored rows: channel_title, date, predicted_views, computed_at."""
-    return keyed_store.read(spark, path, ROW_SCHEMA)
+    """All stored rows: channel_title, date, predicted_views, computed_at.
+    A store never written reads as empty."""
+    try:
+        return keyed_store.read(spark, path, ROW_SCHEMA)
+    except AnalysisException:
+        return spark.createDataFrame([], ROW_SCHEMA)
 
 
 def save_forecasts(spark: SparkSession, new_rows: DataFrame, path: str,
