@@ -83,3 +83,16 @@ def test_full_refresh_is_repeatable(spark):
     assert_same_rows(_rows(read_table(spark, out, "daily_views")), stored)
     totals = {name: views for name, _, views in first}
     assert totals["videos"] == totals["daily_views"] == totals["category_engagement"]
+
+
+def test_ingest_publishes_cleaning_report(spark):
+    from trendlens.operators.clean import cleaning_report
+    from trendlens.sources.csv_exports import parse_exports
+
+    files = spark.read.parquet(f"{data_dir('odd')}/trending_files.parquet")
+    out = work_dir(spark, "ingest-test")
+    jobs.ingest(files, table_path(out, "videos"), table_path(out, "cleaning_report"))
+    want = cleaning_report(parse_exports(files, keep=()))
+    assert_same_rows(_rows(read_table(spark, out, "cleaning_report")), _rows(want))
+    total = parse_exports(files).count()
+    assert all(m + f + p == total for _, m, f, p in _rows(want))

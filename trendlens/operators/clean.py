@@ -79,12 +79,12 @@ def publish_time_values(raw: DataFrame) -> DataFrame:
             .withColumn("publish_time_ts", iso_to_timestamp("publish_time")))
 
 
-def cleaning_report(raw: DataFrame) -> DataFrame:
-    """Per typed field, how many values were missing, failed or parsed.
+REPORT_FIELDS = ("views", "likes", "comment_count", "publish_time")
 
-    One pass over the records: all twelve counts are conditional sums of a
-    single global aggregate (partial sums per task, one tiny final merge).
-    """
+
+def cleaning_counts() -> list:
+    """Aggregate expressions counting, per typed field, values that were
+    missing, failed to parse, or parsed (columns ``<field>__<count>``)."""
     parsed = {
         "views": counter_to_long("views"),
         "likes": counter_to_long("likes"),
@@ -99,8 +99,22 @@ def cleaning_report(raw: DataFrame) -> DataFrame:
             F.count_if(src.isNotNull() & value.isNull()).alias(f"{field}__failed"),
             F.count_if(value.isNotNull()).alias(f"{field}__parsed"),
         ]
-    totals = raw.agg(*aggs)
+    return aggs
+
+
+def cleaning_report(raw: DataFrame) -> DataFrame:
+    """Per typed field, how many values were missing, failed or parsed.
+
+    One pass over the records: all twelve counts are conditional sums of a
+    single global aggregate (partial sums per task, one tiny final merge).
+    """
     stacked = ", ".join(
-        f"'{f}', `{f}__missing`, `{f}__failed`, `{f}__parsed`" for f in parsed)
-    return totals.selectExpr(
-        f"stack({len(parsed)}, {stacked}) as (field, missing, failed, parsed)")
+        f"'{f}', `{f}__missing`, `{f}__failed`, `{f}__parsed`" for f in REPORT_FIELDS)
+    return raw.agg(*cleaning_counts()).selectExpr(
+        f"stack({len(REPORT_FIELDS)}, {stacked}) as (field, missing, failed, parsed)")
+
+
+def report_rows(counts: dict) -> list[tuple]:
+    """(field, missing, failed, parsed) rows from collected counts."""
+    return [(f, counts[f"{f}__missing"], counts[f"{f}__failed"], counts[f"{f}__parsed"])
+            for f in REPORT_FIELDS]
