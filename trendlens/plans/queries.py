@@ -221,11 +221,11 @@ def roll_forward(spark: SparkSession, root: str) -> DataFrame:
 
 
 def forecast_all(spark: SparkSession, root: str) -> DataFrame:
-    """Forecast every channel and store the result in a fresh forecast store."""
-    path = work_dir(spark, "forecast-store")
-    forecast_store.save_forecasts(spark, forecast.forecast(_daily(spark, root)), path)
-    # The store is new, so it holds exactly the rows just forecast.
-    return forecast_store.read_store(spark, path).select("channel_title", "date", "predicted_views")
+    """Forecast every channel and save the forecasts into the forecast store
+    (seeded with the stored forecasts), replacing those channels' rows."""
+    result = materialize(forecast.forecast(_daily(spark, root)))
+    forecast_store.save_forecasts(spark, result, _seeded_store(spark, root))
+    return result
 
 
 def forecast_long_horizon(spark: SparkSession, root: str) -> DataFrame:
