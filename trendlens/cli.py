@@ -42,7 +42,8 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session(app_name=f"trendlens-{args.job}")
     out = args.out.rstrip("/")
     if args.job in ("ingest", "refresh"):
-        videos = jobs.ingest_files(spark, args.csv, table_path(out, "videos"))
+        videos = jobs.ingest_files(spark, args.csv, table_path(out, "videos"),
+                                   table_path(out, "cleaning_report"))
         if args.job == "refresh":
             jobs.compute_metrics(videos, out).show(truncate=False)
     elif args.job == "metrics":
