@@ -8,7 +8,7 @@ join with adaptive skew splitting rather than a per-request loop.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendlens.functions.text import name_key, percent_decode, request_name
@@ -65,10 +65,9 @@ def answer_leaderboard(requests: DataFrame, top: DataFrame) -> DataFrame:
     The ranked leaderboard has at most 50 rows, so it is broadcast and each
     request is expanded to the ranks it asks for (an equi-join on rank).
     """
-    from pyspark.sql import Window
-
     board = top.orderBy(*leaderboard_order()).limit(LEADERBOARD_SIZE)
-    board = board.withColumn("rank", F.row_number().over(Window.orderBy(*leaderboard_order())).cast("int"))
+    rank = F.row_number().over(Window.orderBy(*leaderboard_order())).cast("int")
+    board = board.withColumn("rank", rank)
     reqs = requests_of(requests, "top-channels", need_arg=False)
     limit = F.coalesce(F.col("limit_arg"), F.lit(DEFAULT_LIMIT))
     upto = F.least(limit, F.lit(LEADERBOARD_SIZE))
