@@ -346,6 +346,48 @@ UNION ALL
 SELECT 'category_engagement', count(*), CAST(sum(sum_views) AS BIGINT) FROM ({CATEGORY_ENGAGEMENT})
 """
 
+# Unicode white space as Python's str.strip removes it: separators (\p{Z}),
+# the ASCII controls \t \n \v \f \r, U+001C..U+001F and U+0085.
+_SPACE = r"[\t\n\x{0B}\f\r\x{1C}-\x{1F}\x{85}\p{Z}]"
+
+
+def strip_sql(x: str) -> str:
+    return f"regexp_replace({x}, '^{_SPACE}+|{_SPACE}+$', '', 'g')"
+
+
+REQUEST_NAMES = f"""
+SELECT DISTINCT request_id, requested_at, refresh, {strip_sql('url_decode(arg)')} AS name
+FROM api_requests WHERE endpoint = 'forecast' AND arg IS NOT NULL
+"""
+
+MISSING_FORECASTS = f"""
+SELECT DISTINCT name AS channel_title FROM ({REQUEST_NAMES})
+WHERE name NOT IN (SELECT channel_title FROM saved_forecasts)
+"""
+
+SERVE_FORECAST_REQUESTS = f"""
+WITH fa AS ({FORECAST_ALL}),
+st AS (SELECT channel_title, date, predicted_views FROM saved_forecasts),
+flag AS (SELECT request_id, name,
+                coalesce(refresh, false) OR name NOT IN (SELECT channel_title FROM st) AS compute
+         FROM ({REQUEST_NAMES}))
+SELECT flag.request_id, fa.channel_title, fa.date, fa.predicted_views
+FROM flag JOIN fa ON fa.channel_title = flag.name WHERE flag.compute
+UNION ALL
+SELECT flag.request_id, st.channel_title, st.date, st.predicted_views
+FROM flag JOIN st ON st.channel_title = flag.name WHERE NOT flag.compute
+"""
+
+SEARCH_LITERAL = f"""
+WITH req AS (SELECT DISTINCT request_id, lower({strip_sql('arg')}) AS q
+             FROM (SELECT DISTINCT * FROM api_requests) WHERE endpoint = 'search' AND arg IS NOT NULL),
+titles AS (SELECT DISTINCT channel_title FROM ({DAILY_VIEWS}) WHERE channel_title IS NOT NULL),
+hits AS (SELECT req.request_id, titles.channel_title,
+                row_number() OVER (PARTITION BY req.request_id ORDER BY titles.channel_title) AS r
+         FROM req JOIN titles ON q <> '' AND contains(lower(titles.channel_title), q))
+SELECT request_id, channel_title FROM hits WHERE r <= 20
+"""
+
 BY_QUERY = {
     "clean_videos": CLEAN_VIDEOS,
     "cast_counters": CAST_COUNTERS,
@@ -392,4 +434,7 @@ BY_QUERY = {
     "top_channels_stream": TOP_CHANNELS,
     "daily_views_stream": DAILY_VIEWS,
     "category_engagement_stream": CATEGORY_ENGAGEMENT,
+    "missing_forecasts": MISSING_FORECASTS,
+    "serve_forecast_requests": SERVE_FORECAST_REQUESTS,
+    "search_literal": SEARCH_LITERAL,
 }
