@@ -388,6 +388,36 @@ hits AS (SELECT req.request_id, titles.channel_title,
 SELECT request_id, channel_title FROM hits WHERE r <= 20
 """
 
+HISTORY_EXACT = f"""
+SELECT channel_title, strftime(date, '%Y-%m-%d') AS date, daily_views, daily_likes
+FROM ({DAILY_VIEWS})
+WHERE channel_title IS NOT NULL
+  AND lower({strip_sql('channel_title')}) = lower({strip_sql("' velora KITCHEN '")})
+"""
+
+PATTERN_MATCH_TITLES = f"""
+SELECT DISTINCT channel_title FROM ({DAILY_VIEWS})
+WHERE channel_title IS NOT NULL AND regexp_matches(lower(channel_title), 'kitchen$')
+"""
+
+CHANNEL_HISTORY = f"""
+WITH d AS ({DAILY_VIEWS}),
+t AS (SELECT DISTINCT channel_title, lower({strip_sql('channel_title')}) AS k
+      FROM d WHERE channel_title IS NOT NULL),
+ex AS (SELECT channel_title FROM t WHERE k = 'kitchen'),
+m AS (SELECT channel_title FROM ex
+      UNION ALL
+      SELECT channel_title FROM t WHERE NOT EXISTS (SELECT 1 FROM ex) AND regexp_matches(k, 'kitchen'))
+SELECT channel_title, strftime(date, '%Y-%m-%d') AS date, daily_views, daily_likes
+FROM d WHERE channel_title IN (SELECT channel_title FROM m)
+"""
+
+SEARCH_CHANNELS = f"""
+SELECT channel_title FROM (SELECT DISTINCT channel_title FROM ({DAILY_VIEWS})
+                           WHERE channel_title IS NOT NULL AND regexp_matches(lower(channel_title), 'news'))
+ORDER BY channel_title LIMIT 20
+"""
+
 BY_QUERY = {
     "clean_videos": CLEAN_VIDEOS,
     "cast_counters": CAST_COUNTERS,
@@ -437,4 +467,8 @@ BY_QUERY = {
     "missing_forecasts": MISSING_FORECASTS,
     "serve_forecast_requests": SERVE_FORECAST_REQUESTS,
     "search_literal": SEARCH_LITERAL,
+    "history_exact": HISTORY_EXACT,
+    "pattern_match_titles": PATTERN_MATCH_TITLES,
+    "channel_history": CHANNEL_HISTORY,
+    "search_channels": SEARCH_CHANNELS,
 }
