@@ -9,15 +9,15 @@ no task sees all titles or all patterns, nothing passes through the driver,
 and only matching pairs are emitted.
 
 Matching uses Python's ``re`` (or plain substring search), compiled once per
-pattern and cell; an invalid expression matches nothing.
+pattern and cell; an invalid expression matches nothing.  With ``top_k`` a
+cell emits only each pattern's first ``top_k`` matches in code-point order,
+and the final per-pattern top-k reads at most ``top_k * T`` candidates.
 
 When the grid would test many pairs, patterns whose every match must
 contain a known literal (plain text, or text with '.' wildcards) are
 instead equi-joined on their rarest character 3-gram to an n-gram index of
 the titles, and only those candidate pairs are tested; the grid then only
-handles the remaining patterns.  Both ways are exact.  With ``top_k`` a
-cell emits only each pattern's first ``top_k`` matches in code-point order,
-and the final per-pattern top-k reads at most ``top_k * T`` candidates.
+handles the remaining patterns.  Both ways are exact.
 """
 
 from __future__ import annotations
