@@ -65,24 +65,32 @@ def latest_observation(pairs: DataFrame) -> DataFrame:
 def fit_models(pairs: DataFrame) -> DataFrame:
     """Least-squares slope and intercept per channel, plus the start point.
 
-    ``regr_slope``/``regr_intercept`` are undefined when every feature value
-    is equal (one pair included); the line is then flat at the mean label.
+    Views are integers, so the normal-equation sums are taken exactly as
+    DECIMAL(38,0): the numerator ``n·Σxy − Σx·Σy`` and denominator
+    ``n·Σx² − (Σx)²`` of the slope carry no rounding error and are each
+    rounded once to double; ``intercept = (Σy − slope·Σx) / n``.  This is as
+    accurate as a streaming covariance, independent of partitioning and of
+    the order rows are summed in, and it gives the same doubles on any
+    engine that rounds correctly.  When every feature value is equal (one
+    pair included) the slope is 0 and the intercept the mean label.
     """
-    y = F.col("daily_views").cast("double")
-    x = F.col("prev_day_views")
+    x = F.col("prev_day_views").cast("decimal(38,0)")
+    y = F.col("daily_views").cast("decimal(38,0)")
     fitted = pairs.groupBy("channel_title").agg(
-        F.regr_slope(y, x).alias("_slope"),
-        F.regr_intercept(y, x).alias("_intercept"),
-        F.min(x).alias("_xmin"), F.max(x).alias("_xmax"),
-        F.avg(y).alias("_ymean"),
+        F.count(F.lit(1)).cast("decimal(38,0)").alias("_n"),
+        F.sum(x).alias("_sx"), F.sum(y).alias("_sy"),
+        F.sum(x * y).alias("_sxy"), F.sum(x * x).alias("_sxx"),
+        F.min("prev_day_views").alias("_xmin"), F.max("prev_day_views").alias("_xmax"),
         F.max("date").alias("last_date"),
         F.max_by("daily_views", "date").alias("last_views"))
+    n, sx, sy = (F.col(c) for c in ("_n", "_sx", "_sy"))
+    num = (n * F.col("_sxy") - sx * sy).cast("double")
+    den = (n * F.col("_sxx") - sx * sx).cast("double")
     flat = F.col("_xmin") == F.col("_xmax")
-    return fitted.select(
-        "channel_title",
-        F.when(flat, F.lit(0.0)).otherwise(F.col("_slope")).alias("slope"),
-        F.when(flat, F.col("_ymean")).otherwise(F.col("_intercept")).alias("intercept"),
-        "last_date", "last_views")
+    slope = F.when(flat, F.lit(0.0)).otherwise(num / den)
+    intercept = (sy.cast("double") - slope * sx.cast("double")) / n.cast("double")
+    return fitted.select("channel_title", slope.alias("slope"), intercept.alias("intercept"),
+                         "last_date", "last_views")
 
 
 def predict_next(models: DataFrame) -> DataFrame:

@@ -195,12 +195,20 @@ FROM ({TRAINING_PAIRS}) GROUP BY channel_title
 
 FIT_MODELS = f"""
 SELECT channel_title,
-       CASE WHEN min(prev_day_views) = max(prev_day_views) THEN 0.0
-            ELSE regr_slope(daily_views, prev_day_views) END AS slope,
-       CASE WHEN min(prev_day_views) = max(prev_day_views) THEN avg(daily_views)
-            ELSE regr_intercept(daily_views, prev_day_views) END AS intercept,
-       max(date) AS last_date, arg_max(daily_views, date) AS last_views
-FROM ({TRAINING_PAIRS}) GROUP BY channel_title
+       CASE WHEN xmin = xmax THEN 0.0 ELSE CAST(n * sxy - sx * sy AS DOUBLE) / CAST(n * sxx - sx * sx AS DOUBLE) END
+         AS slope,
+       (CAST(sy AS DOUBLE) - (CASE WHEN xmin = xmax THEN 0.0
+                                   ELSE CAST(n * sxy - sx * sy AS DOUBLE) / CAST(n * sxx - sx * sx AS DOUBLE) END)
+                             * CAST(sx AS DOUBLE)) / CAST(n AS DOUBLE) AS intercept,
+       last_date, last_views
+FROM (
+  SELECT channel_title, CAST(count(*) AS DECIMAL(38,0)) AS n,
+         sum(CAST(prev_day_views AS DECIMAL(38,0))) AS sx, sum(CAST(daily_views AS DECIMAL(38,0))) AS sy,
+         sum(CAST(prev_day_views AS DECIMAL(38,0)) * CAST(daily_views AS DECIMAL(38,0))) AS sxy,
+         sum(CAST(prev_day_views AS DECIMAL(38,0)) * CAST(prev_day_views AS DECIMAL(38,0))) AS sxx,
+         min(prev_day_views) AS xmin, max(prev_day_views) AS xmax,
+         max(date) AS last_date, arg_max(daily_views, date) AS last_views
+  FROM ({TRAINING_PAIRS}) GROUP BY channel_title)
 """
 
 PREDICT_NEXT = f"""
