@@ -43,6 +43,7 @@ ISO_CASES = [
     ("30/11/2025 22:55", None), ("not a time", None), ("2026-02-30T01:00:00Z", None),
     ("2026-01-03T24:00:00Z", None), ("2026-01-03T17:00:60Z", None), ("", None), (None, None),
     ("2026-01-03T17:00:02.000Z ", None), ("2026-1-3", None), ("2026-01-03T17:00:02Z\n", None),
+    ("2026-01-03T17:00:02.123456789123Z", _utc(2026, 1, 3, 17, 0, 2, 123456)),
 ]
 
 

@@ -54,7 +54,9 @@ def iso_to_timestamp(text: Column | str) -> Column:
     before the parse, so the session time zone never applies.
     """
     t = _col(text)
-    zoned = F.when(t.rlike(ZONE_SUFFIX), t).otherwise(F.concat(t, F.lit("Z")))
+    # Digits past nanoseconds cannot change the microsecond instant; drop them.
+    short = F.regexp_replace(t, r"(\.\d{9})\d+", "$1")
+    zoned = F.when(t.rlike(ZONE_SUFFIX), short).otherwise(F.concat(short, F.lit("Z")))
     return F.when(t.rlike(ISO_INSTANT), F.try_to_timestamp(zoned, F.lit(ISO_FORMAT)))
 
 
