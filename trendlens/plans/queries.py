@@ -436,7 +436,8 @@ def ingest_csv_stream(spark: SparkSession, root: str) -> DataFrame:
     from trendlens.streaming.sources import stream_table
 
     table, checkpoint = _stream_dirs(spark, "ingest-stream")
-    ingest_stream(stream_table(spark, root, "trending_files"), table, checkpoint)
+    ingest_stream(stream_table(spark, root, "trending_files"), table, checkpoint,
+                  report_path=f"{table}-cleaning-report")
     schema = clean.clean_videos(csv_exports.parse_exports(
         read_table(spark, root, "trending_files"), keep=())).schema
     return jobs.read_videos(spark, table, schema)
