@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlens.llm import byte_bpe, exact_dedup, simhash
+from trendlens.llm import byte_bpe, exact_dedup, simhash, toxicity
 from trendlens.sources.tables import read_table
 
 
@@ -31,3 +31,9 @@ def token_ids(spark: SparkSession, root: str, tokenizer_dir: str | None = None)
     return byte_bpe.decode(coded, ranks).select(
         "doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"), F.sha2("bytes", 256).alias("decoded_sha256"))
+
+
+def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Severity of every document, learnt from the labels table."""
+    docs = read_table(spark, root, "documents")
+    return toxicity.score(docs, toxicity.fit(docs, read_table(spark, root, "labels")))
