@@ -4,13 +4,18 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlens.llm import byte_bpe, exact_dedup, simhash, toxicity
+from trendlens.llm import byte_bpe, exact_dedup, quality, simhash, toxicity
 from trendlens.sources.tables import read_table
 
 
+def _held_out(folds: int, fold: int) -> Column:
+    """Whether a document belongs to the fold that models never learn from."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold
+
+
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Group all documents by SimHash: 4-word shingles, at most 4 bits apart."""
     return simhash.near_duplicates(read_table(spark, root, "documents"), shingle_words=4, max_distance=4)
@@ -37,3 +42,11 @@ def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
     """Severity of every document, learnt from the labels table."""
     docs = read_table(spark, root, "documents")
     return toxicity.score(docs, toxicity.fit(docs, read_table(spark, root, "labels")))
+
+
+def text_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Quality of every document, learnt from the labels outside one third of
+    the documents, which is marked as held out."""
+    docs, held_out = read_table(spark, root, "documents"), _held_out(3, 1)
+    net = quality.fit(docs, read_table(spark, root, "labels").where(~held_out))
+    return quality.score(docs, net).select("doc_id", held_out.alias("held_out"), "score", "predicted")
