@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlens.llm import byte_bpe, exact_dedup, quality, simhash, toxicity
+from trendlens.llm import byte_bpe, exact_dedup, language, quality, simhash, toxicity
 from trendlens.sources.tables import read_table
 
 
@@ -50,3 +50,11 @@ def text_quality(spark: SparkSession, root: str) -> DataFrame:
     docs, held_out = read_table(spark, root, "documents"), _held_out(3, 1)
     net = quality.fit(docs, read_table(spark, root, "labels").where(~held_out))
     return quality.score(docs, net).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Language of every document, learnt from the labelled documents outside
+    one quarter of the documents, which is marked as held out."""
+    docs, held_out = read_table(spark, root, "documents"), _held_out(4, 2)
+    return language.identify(docs, language.fit(docs.where(~held_out))).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score")
