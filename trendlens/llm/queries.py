@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlens.llm import byte_bpe, exact_dedup, language, quality, simhash, toxicity
+from trendlens.llm import byte_bpe, exact_dedup, language, neighbours, quality, simhash, toxicity
 from trendlens.sources.tables import read_table
 
 
@@ -58,3 +58,9 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     docs, held_out = read_table(spark, root, "documents"), _held_out(4, 2)
     return language.identify(docs, language.fit(docs.where(~held_out))).select(
         "doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def similar_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 10 nearest vectors for every vector whose id is divisible by 100."""
+    vectors = read_table(spark, root, "embeddings")
+    return neighbours.nearest(vectors, vectors.where(F.col("vec_id") % 100 == 0), k=10, factor=1.1)
