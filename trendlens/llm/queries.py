@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlens.llm import byte_bpe, exact_dedup, language, neighbours, quality, simhash, toxicity
+from trendlens.llm import byte_bpe, exact_dedup, language, licenses, neighbours, quality, simhash, toxicity
 from trendlens.sources.tables import read_table
 
 
@@ -64,3 +64,8 @@ def similar_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The 10 nearest vectors for every vector whose id is divisible by 100."""
     vectors = read_table(spark, root, "embeddings")
     return neighbours.nearest(vectors, vectors.where(F.col("vec_id") % 100 == 0), k=10, factor=1.1)
+
+
+def stated_licenses(spark: SparkSession, root: str) -> DataFrame:
+    """Every known licence or licence notice that a document states."""
+    return licenses.scan(read_table(spark, root, "documents"))
