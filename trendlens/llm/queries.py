@@ -7,9 +7,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlens.llm import byte_bpe, exact_dedup, language, licenses, neighbours, quality, simhash, toxicity
+from trendlens.llm import byte_bpe, exact_dedup, language, licenses, mixing, neighbours, quality, simhash, toxicity
 from trendlens.sources.tables import read_table
 
+# Share of the words that each domain should have in the training mix.
+DOMAIN_WEIGHTS = {"en": 0.60, "de": 0.15, "fr": 0.15, "es": 0.08, "low": 0.02}
+
 
 def _held_out(folds: int, fold: int) -> Column:
     """Whether a document belongs to the fold that models never learn from."""
@@ -69,3 +72,18 @@ def similar_vectors(spark: SparkSession, root: str) -> DataFrame:
 def stated_licenses(spark: SparkSession, root: str) -> DataFrame:
     """Every known licence or licence notice that a document states."""
     return licenses.scan(read_table(spark, root, "documents"))
+
+
+def domain_mix(docs: DataFrame, labels: DataFrame) -> mixing.Mix | None:
+    """Mix ``docs`` to DOMAIN_WEIGHTS: a text's domain is its language, or
+    "low" if the labels call its quality low."""
+    domains = docs.where("lang is not null").select("doc_id", "lang").join(labels, "doc_id").where(
+        "quality is not null").select("doc_id", F.when(F.col("quality") == 0, "low").otherwise(
+            F.col("lang")).alias("domain"))
+    return mixing.fit(docs, domains, DOMAIN_WEIGHTS)
+
+
+def domain_rates(spark: SparkSession, root: str) -> DataFrame:
+    """How often every document should appear for DOMAIN_WEIGHTS to hold."""
+    docs = read_table(spark, root, "documents")
+    return mixing.mixed(docs, domain_mix(docs, read_table(spark, root, "labels")))

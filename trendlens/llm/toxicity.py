@@ -12,7 +12,8 @@ from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendlens.llm.staging import staged, utf8
@@ -20,6 +21,7 @@ from trendlens.llm.staging import staged, utf8
 WORD = re.compile(r"[^\W\d_]+")
 STARTS = (4, 5, 6)      # lengths of the word starts that are features
 GRADES = 4              # none, and three thirds of the toxic texts
+REJECTED_FROM = 0.5     # expected grade from which a text is toxic
 CHANCE = 7              # features that may pass for markers by chance
 
 
@@ -152,25 +154,21 @@ def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000, marker_li
     return Severity({f: float(weights[i]) for f, i in index.items()}, thresholds)
 
 
-def score(docs: DataFrame, model: Severity, rejected_from: float = 0.5) -> DataFrame:
+def severity(model: Severity, text: Column) -> Column:
+    """The expected grade of ``text``; null counts as empty."""
+    def of(texts: pd.Series) -> pd.Series:
+        known: dict[str, float] = {}
+        return pd.Series([model.of(t or "", known) for t in texts], dtype="float64")
+
+    return F.pandas_udf(of, "double")(text.cast("string"))
+
+
+def score(docs: DataFrame, model: Severity, rejected_from: float = REJECTED_FROM) -> DataFrame:
     """(doc_id, severity, toxic) for every row of ``docs`` (doc_id, text).
 
     ``severity`` is the expected grade, from 0 to the highest grade; ``toxic``
     is true from ``rejected_from`` on.  Null and empty texts are scored as
     texts without features.  Repeated rows are each returned.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def run(batches):
-        import pyarrow as pa
-
-        known: dict[str, float] = {}
-        for batch, texts in utf8(batches):
-            if len(known) > 1 << 20:    # bounds the memory of a task
-                known.clear()
-            found = np.array([shared.value.of(t.decode(), known) for t in texts], dtype=np.float64)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found), pa.array(found >= rejected_from)],
-                                             names=["doc_id", "severity", "toxic"])
-
-    return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInArrow(
-        run, "doc_id bigint, severity double, toxic boolean")
+    return docs.select(F.col("doc_id").cast("bigint"), severity(model, F.col("text")).alias("severity")).withColumn(
+        "toxic", F.col("severity") >= rejected_from)
