@@ -15,6 +15,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trendlens.llm.packing import Numbering, in_order, pack, unpack
 from trendlens.llm.staging import utf8
 
 # The split pattern that belongs to the rank files.
@@ -32,37 +33,6 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-def pack(numbers: np.ndarray) -> bytes:
-    """Whole numbers of 0 or more in 7-bit groups, lowest first; the last
-    group of a number has no high bit."""
-    left, groups, shown = numbers.astype(np.uint64), [], []
-    more = np.ones(len(left), dtype=bool)
-    while more.any():
-        groups.append((left & np.uint64(127)).astype(np.uint8))
-        shown.append(more)
-        left = left >> np.uint64(7)
-        more = more & (left > 0)
-        groups[-1] |= more.astype(np.uint8) << 7
-    return np.stack(groups, axis=1)[np.stack(shown, axis=1)].tobytes() if groups else b""
-
-
-def unpack(packed: bytes) -> np.ndarray:
-    """The numbers that ``pack`` was given."""
-    groups = np.frombuffer(packed, dtype=np.uint8)
-    ends = np.flatnonzero(groups < 128)
-    starts = np.concatenate([[0], ends[:-1] + 1])[:len(ends)].astype(np.int64)
-    place = np.arange(len(groups)) - np.repeat(starts, ends - starts + 1)
-    return np.add.reduceat((groups & 127).astype(np.int64) << 7 * place, starts) if len(ends) else starts
-
-
-class _Numbering(dict):
-    """Gives each new key the next number."""
-
-    def __missing__(self, key):
-        self[key] = number = len(self)
-        return number
-
-
 def _words(owners: int):
     """Blocks of documents to rows of words with their positions, one row for
     each task that owns some of the block's words."""
@@ -74,7 +44,7 @@ def _words(owners: int):
         split, part = regex.compile(SPLIT).findall, TaskContext.get().partitionId()
         for number, (batch, texts) in enumerate(utf8(batches)):
             block = (part << 32) + number
-            index = _Numbering()
+            index = Numbering()
             found = [np.fromiter(map(index.__getitem__, split(text.decode())), dtype=np.int32) for text in texts]
             sizes = np.array([len(f) for f in found])
             words = np.concatenate(found)
@@ -148,13 +118,8 @@ def _reassemble(rows):
         return unpack(b"".join(value or b"" for value in rows.column(name).to_pylist()))
 
     docs = next(d for d in rows.column("docs").to_pylist() if d is not None)
-    ids, lengths, counts, at = (column(name) for name in ("ids", "lengths", "counts", "gaps"))
-    # Gaps to positions: running sums that start anew at each word.
-    firsts = np.cumsum(counts) - counts
-    total = np.cumsum(at)
-    at = total - np.repeat(total[firsts] - at[firsts], counts)
-    word = np.empty(len(at), dtype=np.int64)
-    word[at] = np.repeat(np.arange(len(counts)), counts)
+    ids, lengths, counts, gaps = (column(name) for name in ("ids", "lengths", "counts", "gaps"))
+    word = in_order(counts, gaps)
     ends = np.cumsum(lengths[word])
     begin = (np.cumsum(lengths) - lengths)[word]
     taken = np.arange(ends[-1] if len(ends) else 0) + np.repeat(begin - (ends - lengths[word]), lengths[word])

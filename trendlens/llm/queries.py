@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlens.llm import byte_bpe, exact_dedup, language, licenses, mixing, neighbours, quality, simhash, toxicity
+from trendlens.llm import byte_bpe, exact_dedup, language, language_model, licenses, mixing, neighbours, quality, simhash, toxicity
 from trendlens.sources.tables import read_table
 
 # Share of the words that each domain should have in the training mix.
@@ -87,3 +87,10 @@ def domain_rates(spark: SparkSession, root: str) -> DataFrame:
     """How often every document should appear for DOMAIN_WEIGHTS to hold."""
     docs = read_table(spark, root, "documents")
     return mixing.mixed(docs, domain_mix(docs, read_table(spark, root, "labels")))
+
+
+def text_probabilities(spark: SparkSession, root: str) -> DataFrame:
+    """Score every document under a language model that learns from all but
+    one seventh of the documents."""
+    docs = read_table(spark, root, "documents")
+    return language_model.score(docs.withColumn("held_out", _held_out(7, 2)))
