@@ -50,8 +50,7 @@ def to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     mix = queries.domain_mix(docs, read_table(spark, sf_dir, "labels"))
     if mix is None:
         return docs
-    rate = mixing.rate(mix, mixing.membership(mix, F.col("text")))
-    return docs.where(mixing.copies(F.col("doc_id"), rate) > 0)
+    return docs.where(mixing.copies(F.col("doc_id"), mixing.text_rate(mix, F.col("text"))) > 0)
 
 
 def to_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -87,6 +87,18 @@ def rate(mix: Mix, member: Column) -> Column:
         so_far - F.aggregate(F.zip_with(member, step, lambda p, s: p * s), F.lit(0.0), lambda a, b: a + b))))
 
 
+def text_rate(mix: Mix, text: Column) -> Column:
+    """``rate`` of a text, in one step; null counts as empty."""
+    def of(texts: pd.Series) -> pd.Series:
+        member = mix.posteriors([(t or "").encode() for t in texts])
+        rates = np.ones(len(texts))
+        for step in mix.steps:
+            rates = np.clip(rates - member @ step, 0, mix.highest_rate)
+        return pd.Series(rates)
+
+    return F.pandas_udf(of, "double")(text.cast("string"))
+
+
 def fit(docs: DataFrame, labels: DataFrame, targets: dict[str, float], total: float | None = None,
         highest_rate: float = 1.0, per_domain: int = 300, longest: int = 50_000, max_steps: int = 20,
         tolerance: float = 2e-3) -> Mix | None:
