@@ -1,7 +1,7 @@
 """Byte-level BPE over a corpus: every distinct word is encoded once.
 
-Texts are cut into pre-tokens, block by block (a block is one Arrow batch of
-documents).  Each distinct pre-token of a block travels once, with all its
+Texts are cut into pre-tokens, block by block (a block is a bounded part of an
+Arrow batch).  Each distinct pre-token of a block travels once, with all its
 positions, to the task that owns the word; that task encodes the word once and
 sends the ids back to the block, where the positions put them in order.
 """
@@ -97,7 +97,7 @@ def _code(ranks):
                 for start, end in zip([0, *ends], ends):
                     word = spelling[start:end]
                     if word not in known:
-                        if len(known) >= 1 << 20:   # bounds the memory of a task
+                        if len(known) >= 1 << 17:   # bounds the memory of a task
                             known.clear()
                         known[word] = encode(word.decode())
                     coded.append(known[word])

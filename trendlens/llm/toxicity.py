@@ -158,7 +158,12 @@ def severity(model: Severity, text: Column) -> Column:
     """The expected grade of ``text``; null counts as empty."""
     def of(texts: pd.Series) -> pd.Series:
         known: dict[str, float] = {}
-        return pd.Series([model.of(t or "", known) for t in texts], dtype="float64")
+        found = []
+        for text in texts:
+            if len(known) >= 1 << 17:   # bounds the memory of a task
+                known.clear()
+            found.append(model.of(text or "", known))
+        return pd.Series(found, dtype="float64")
 
     return F.pandas_udf(of, "double")(text.cast("string"))
 
