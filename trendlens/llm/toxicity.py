@@ -69,8 +69,8 @@ def _count_features(batches):
 def _markers(sample: DataFrame, limit: int) -> list[str]:
     """The features that speak most for toxic texts, ``limit`` at most.
 
-    A feature qualifies if its toxic texts are too many to be chance, given
-    how many features are looked at.
+    A feature qualifies if it is ten times as frequent in toxic texts as in
+    clean ones, and not by chance, given how many features are looked at.
     """
     size = {bool(r["toxic"]): r["count"] for r in sample.groupBy("toxic").count().collect()}
     if len(size) < 2:
@@ -82,7 +82,8 @@ def _markers(sample: DataFrame, limit: int) -> list[str]:
     seen = F.col("toxic") + F.col("clean")
     evidence = (F.col("toxic") * F.log(F.col("toxic") / (seen * base))
                 + F.when(F.col("clean") > 0, F.col("clean") * F.log(F.col("clean") / (seen * (1 - base)))).otherwise(0))
-    best = counts.where((F.col("toxic") > 3 * base * seen) & (evidence > float(np.log(max(counts.count() / CHANCE, 1))))
+    frequent = F.col("toxic") / size[True] > 10 * F.col("clean") / size[False]
+    best = counts.where(frequent & (evidence > float(np.log(max(counts.count() / CHANCE, 1))))
                         ).orderBy(evidence.desc(), "feature").limit(limit)
     return [row["feature"] for row in best.collect()]
 
