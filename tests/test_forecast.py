@@ -109,3 +109,15 @@ def test_channel_series_filter_reaches_the_scan(spark):
     root = data_dir("sf0.01")
     plan = queries.channel_series(spark, root)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(channel_title), EqualTo(channel_title,Velora Kitchen)]" in plan
+
+
+def test_one_extreme_day_stops_no_forecast(spark):
+    import datetime
+
+    days = [datetime.date(2026, 1, d) for d in range(1, 6)]
+    rows = [("big", d, 5 * 10**18 if i == 2 else 10 + i, 1) for i, d in enumerate(days)]
+    rows += [("small", d, 10 + 2 * i, 1) for i, d in enumerate(days)]
+    daily = spark.createDataFrame(rows, "channel_title string, date date, daily_views bigint, daily_likes bigint")
+    got = {r["channel_title"]: r for r in fc.fit_models(fc.training_pairs(daily)).collect()}
+    assert abs(got["small"]["slope"] - 1) < 1e-9 and abs(got["small"]["intercept"] - 2) < 1e-9
+    assert got["big"]["slope"] is not None and got["big"]["intercept"] is not None

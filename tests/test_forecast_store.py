@@ -3,6 +3,7 @@
 import datetime
 import urllib.parse
 
+import pytest
 from pyspark.sql import functions as F
 
 from trendlens.operators.forecast import forecast
@@ -165,3 +166,33 @@ def test_forecast_stream_over_several_batches_and_restarts(spark):
     assert_same_rows(got, want)
     stored = [(r[0], r[1], r[2]) for r in forecast_store.read_store(spark, path).collect()]
     assert_same_rows(stored, [(t, d, p) for t, rows in final_store.items() for d, p in rows])
+
+
+def test_interrupted_save_leaves_other_channels(spark, tmp_path, monkeypatch):
+    """A save that stops half-way, at any step, loses nothing; its retry completes it."""
+    from pyspark.sql import DataFrameWriter
+
+    from trendlens.sources import keyed_store
+
+    path, keys = str(tmp_path / "store"), ["k"]
+    old = spark.range(400).selectExpr("cast(id as string) k", "id v")
+    new = spark.createDataFrame([("7", 70), ("7", 71), ("new", 1)], old.schema)
+    keyed_store.create(old, path)
+    write = DataFrameWriter.parquet
+    for after in (False, True):
+        def stop(writer, *args, after=after, **options):
+            if after:
+                write(writer, *args, **options)
+            raise OSError("stopped")
+
+        monkeypatch.setattr(DataFrameWriter, "parquet", stop)
+        with pytest.raises(OSError):
+            keyed_store.replace_keys(new, path)
+        monkeypatch.setattr(DataFrameWriter, "parquet", write)
+        kept = keyed_store.read(spark, path, old.schema, keys).where("k not in ('7', 'new')")
+        assert kept.count() == 399
+    keyed_store.replace_keys(new, path)
+    want = {(str(i), i) for i in range(400) if i != 7} | {("7", 70), ("7", 71), ("new", 1)}
+    assert {tuple(r) for r in keyed_store.read(spark, path, old.schema, keys).collect()} == want
+    smaller = keyed_store.compact(spark, path, str(tmp_path / "compact"), old.schema, keys)
+    assert {tuple(r) for r in keyed_store.read(spark, smaller, old.schema, keys).collect()} == want

@@ -1,10 +1,12 @@
-"""The n-gram index path of the pattern join equals the full grid."""
+"""The pattern join against every pattern tried on every title."""
+
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from trendlens.functions.text import name_key, percent_decode
-from trendlens.operators.pattern_join import pattern_join, required_literal
+from trendlens.operators.pattern_join import compile_pattern, pattern_join, required_literal
 from trendlens.plans import queries
 
 from .conftest import data_dir
@@ -21,7 +23,7 @@ def test_required_literal(pattern, literal):
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("mode,top_k", [("regex", None), ("regex", 20), ("literal", 20)])
-def test_index_path_equals_grid(spark, folder, mode, top_k):
+def test_pairs_equal_brute_force(spark, folder, mode, top_k):
     root = data_dir(folder)
     daily = queries.daily_views(spark, root)
     titles = (daily.where(F.col("channel_title").isNotNull()).select("channel_title").distinct()
@@ -30,7 +32,12 @@ def test_index_path_equals_grid(spark, folder, mode, top_k):
     pats = reqs.select(name_key(percent_decode("arg")).alias("pattern"))
     extra = spark.createDataFrame([("zzzqqq",), ("a.b",), ("new",), ("s n",)], "pattern string")
     pats = pats.unionByName(extra)
-    grid = sorted(tuple(r) for r in pattern_join(pats, titles, mode, top_k, index_above=10**12).collect())
-    index = sorted(tuple(r) for r in pattern_join(pats, titles, mode, top_k, index_above=0).collect())
-    assert index == grid
-    assert grid
+    got = sorted(tuple(r) for r in pattern_join(pats, titles, mode, top_k).collect())
+    texts = sorted(tuple(r) for r in titles.collect())
+    want = []
+    for pattern in {r[0] for r in pats.collect()}:
+        matcher = compile_pattern(re.escape(pattern) if mode == "literal" else pattern)
+        if matcher:
+            want += [(pattern, title) for title, text in texts if matcher.search(text)][:top_k]
+    assert got == sorted(want)
+    assert got

@@ -35,7 +35,7 @@ def main(argv: list[str] | None = None) -> None:
         if name in ("ingest", "refresh"):
             p.add_argument("--csv", required=True, help="CSV export files (folder, glob or file)")
         if name == "forecast":
-            p.add_argument("--channel", help="exact channel title; all channels when omitted")
+            p.add_argument("--channel", help="channel title, spaces around it ignored; all channels when omitted")
             p.add_argument("--refresh", action="store_true", help="recompute stored forecasts")
     args = parser.parse_args(argv)
 
@@ -52,6 +52,9 @@ def main(argv: list[str] | None = None) -> None:
         daily = read_table(spark, out, "daily_views")
         store = f"{out}/forecasts"
         if args.channel is None:
+            if not args.refresh:    # only channels without a stored forecast
+                stored = forecast_store.read_store(spark, store).select("channel_title").distinct()
+                daily = daily.join(stored, "channel_title", "left_anti")
             forecast_store.save_forecasts(spark, fc.forecast(daily), store)
             forecast_store.read_store(spark, store).groupBy("channel_title").count() \
                 .agg(F.count("*").alias("channels")).show()

@@ -64,20 +64,18 @@ def _reduce(summary: pd.Series, counters: int) -> pd.Series:
 def _summarise(counters: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         summary = pd.Series(dtype="float64")
-        null_weight = 0.0
+        untitled = []
         for batch in batches:
-            batch = batch[batch["views"].notna()]
-            if batch.empty:
-                continue
+            batch = batch.fillna({"views": 0.0})
             titled = batch[batch["channel_title"].notna()]
-            null_weight += float(batch.loc[batch["channel_title"].isna(), "views"].sum())
+            untitled += [batch.loc[batch["channel_title"].isna(), "views"].sum()] * (len(titled) < len(batch))
             sums = titled.groupby("channel_title", sort=False)["views"].sum().astype("float64")
             summary = _reduce(summary.add(sums, fill_value=0.0), counters)
         out = pd.DataFrame({"channel_title": summary.index.astype(object),
                             "weight": summary.to_numpy()})
-        if null_weight:
+        if untitled:
             # The NULL title is one more candidate; it is kept exactly.
-            out = pd.concat([out, pd.DataFrame({"channel_title": [None], "weight": [null_weight]})])
+            out = pd.concat([out, pd.DataFrame({"channel_title": [None], "weight": [float(sum(untitled))]})])
         yield out
     return run
 

@@ -71,7 +71,8 @@ def fit_models(pairs: DataFrame) -> DataFrame:
     rounded once to double; ``intercept = (Σy − slope·Σx) / n``.  This is as
     accurate as a streaming covariance, independent of partitioning and of
     the order rows are summed in, and it gives the same doubles on any
-    engine that rounds correctly.  When every feature value is equal (one
+    engine that rounds correctly.  A channel whose sums leave DECIMAL(38,0)
+    (daily views near the 64-bit limit) is fitted in doubles instead.  When every feature value is equal (one
     pair included) the slope is 0 and the intercept the mean label.
     """
     x = F.col("prev_day_views").cast("decimal(38,0)")
@@ -79,15 +80,16 @@ def fit_models(pairs: DataFrame) -> DataFrame:
     fitted = pairs.groupBy("channel_title").agg(
         F.count(F.lit(1)).cast("decimal(38,0)").alias("_n"),
         F.sum(x).alias("_sx"), F.sum(y).alias("_sy"),
-        F.sum(x * y).alias("_sxy"), F.sum(x * x).alias("_sxx"),
+        F.try_sum(F.try_multiply(x, y)).alias("_sxy"), F.try_sum(F.try_multiply(x, x)).alias("_sxx"),
+        F.regr_slope("daily_views", "prev_day_views").alias("_slope"),
         F.min("prev_day_views").alias("_xmin"), F.max("prev_day_views").alias("_xmax"),
         F.max("date").alias("last_date"),
         F.max_by("daily_views", "date").alias("last_views"))
     n, sx, sy = (F.col(c) for c in ("_n", "_sx", "_sy"))
-    num = (n * F.col("_sxy") - sx * sy).cast("double")
-    den = (n * F.col("_sxx") - sx * sx).cast("double")
+    num = F.try_subtract(F.try_multiply(n, F.col("_sxy")), F.try_multiply(sx, sy)).cast("double")
+    den = F.try_subtract(F.try_multiply(n, F.col("_sxx")), F.try_multiply(sx, sx)).cast("double")
     flat = F.col("_xmin") == F.col("_xmax")
-    slope = F.when(flat, F.lit(0.0)).otherwise(num / den)
+    slope = F.when(flat, F.lit(0.0)).otherwise(F.coalesce(num / den, F.col("_slope")))
     intercept = (sy.cast("double") - slope * sx.cast("double")) / n.cast("double")
     return fitted.select("channel_title", slope.alias("slope"), intercept.alias("intercept"),
                          "last_date", "last_views")

@@ -13,11 +13,10 @@ pattern and cell; an invalid expression matches nothing.  With ``top_k`` a
 cell emits only each pattern's first ``top_k`` matches in code-point order,
 and the final per-pattern top-k reads at most ``top_k * T`` candidates.
 
-When the grid would test many pairs, patterns whose every match must
-contain a known literal (plain text, or text with '.' wildcards) are
-instead equi-joined on their rarest character 3-gram to an n-gram index of
-the titles, and only those candidate pairs are tested; the grid then only
-handles the remaining patterns.  Both ways are exact.
+Patterns whose every match must contain a known literal (plain text, or text
+with '.' wildcards) don't go through the grid: they are equi-joined on their
+rarest character 3-gram to an n-gram index of the titles, and only those
+candidate pairs are tested.  Both ways are exact.
 """
 
 from __future__ import annotations
@@ -35,9 +34,6 @@ from trendlens.session import materialize
 TITLE_BLOCK = 4096
 PATTERN_BLOCK = 256
 GRAM = 3
-# Above this many (title, pattern) tests the grid hands patterns with a
-# required literal to the n-gram index instead.
-INDEX_ABOVE_PAIRS = 20_000_000
 _META = set("|*+?{}()[]^$")
 
 
@@ -171,7 +167,7 @@ def _cell_matcher(mode: str, top_k: int | None):
 
 
 def pattern_join(patterns: DataFrame, titles: DataFrame, mode: str = "regex",
-                 top_k: int | None = None, index_above: int = INDEX_ABOVE_PAIRS) -> DataFrame:
+                 top_k: int | None = None) -> DataFrame:
     """Pairs (pattern, channel_title) where ``_text`` of the title contains a
     match of ``pattern`` (a regular expression, or plain text when
     ``mode='literal'``).
@@ -185,28 +181,20 @@ def pattern_join(patterns: DataFrame, titles: DataFrame, mode: str = "regex",
         raise ValueError("mode is 'regex' or 'literal'")
     # Both inputs are materialised once (reliable checkpoints in the shared
     # folder): they are counted to size the grid and then read again by it.
-    pats = materialize(patterns.select("pattern").where(F.col("pattern").isNotNull()).distinct())
+    pats = patterns.select("pattern").where(F.col("pattern").isNotNull()).distinct()
     texts = materialize(titles.select("channel_title", "_text").distinct())
-    n_pat, n_txt = pats.count(), texts.count()
-    if n_pat * n_txt > index_above:
-        # Large inputs: patterns with a required literal go through the
-        # n-gram index; only the rest are matched on the grid.
-        literal = (F.when(F.length("pattern") >= GRAM, F.col("pattern")) if mode == "literal"
-                   else _required_regex_literal(F.col("pattern")))
-        split = materialize(pats.withColumn("_literal", literal))
-        by_index = _index_join(split.where(F.col("_literal").isNotNull()), texts, mode, top_k)
-        rest = split.where(F.col("_literal").isNull()).select("pattern")
-        return by_index.unionByName(_grid(rest, texts, mode, top_k))
-    return _grid(pats, texts, mode, top_k, n_pat, n_txt)
-
-
-def _grid(pats: DataFrame, texts: DataFrame, mode: str, top_k: int | None,
-          n_pat: int | None = None, n_txt: int | None = None) -> DataFrame:
+    literal = (F.when(F.length("pattern") >= GRAM, F.col("pattern")) if mode == "literal"
+               else _required_regex_literal(F.col("pattern")))
+    split = materialize(pats.withColumn("_literal", literal))
+    by_index = _index_join(split.where(F.col("_literal").isNotNull()), texts, mode, top_k)
+    rest = split.where(F.col("_literal").isNull()).select("pattern")
+    return by_index.unionByName(_grid(rest, texts, mode, top_k))
+
+
+def _grid(pats: DataFrame, texts: DataFrame, mode: str, top_k: int | None) -> DataFrame:
     """Match every pattern against every title, one grid cell per task."""
-    n_pat = pats.count() if n_pat is None else n_pat
-    n_txt = texts.count() if n_txt is None else n_txt
-    t_blocks = max(1, math.ceil(n_txt / TITLE_BLOCK))
-    p_blocks = max(1, math.ceil(n_pat / PATTERN_BLOCK))
+    t_blocks = max(1, math.ceil(texts.count() / TITLE_BLOCK))
+    p_blocks = max(1, math.ceil(pats.count() / PATTERN_BLOCK))
     # Cell ids are INT on both sides: the two sides are hash-partitioned
     # independently and must hash equal cells alike.
     title_cells = (texts.withColumn("_t", F.pmod(F.xxhash64("_text"), F.lit(t_blocks)).cast("int"))

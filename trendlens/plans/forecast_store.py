@@ -1,10 +1,8 @@
 """The forecast store: one Parquet table of stored forecasts for all channels.
 
 Channel titles are kept as a column, never in a path, so any title (slashes,
-dots, quotes) is stored and found intact.  Rows are spread over a fixed number
-of storage partitions by a hash of the title; saving forecasts rewrites only
-the partitions that hold the saved channels, carrying over their other
-channels' rows, and leaves every other partition untouched.
+dots, quotes) is stored and found intact.  Saving forecasts appends them; a
+channel's newest save counts, and other channels' rows are never touched.
 """
 
 from __future__ import annotations
@@ -17,7 +15,6 @@ from pyspark.sql.utils import AnalysisException
 
 from trendlens.sources import keyed_store
 
-STORE_BUCKETS = 64
 ROW_SCHEMA = StructType([
     StructField("channel_title", StringType()), StructField("date", DateType()),
     StructField("predicted_views", DoubleType()), StructField("computed_at", TimestampType())])
@@ -31,22 +28,21 @@ def _rows(rows: DataFrame) -> DataFrame:
         *[F.col(f.name).cast(f.dataType) for f in ROW_SCHEMA.fields])
 
 
-def create_store(rows: DataFrame, path: str, buckets: int = STORE_BUCKETS) -> str:
+def create_store(rows: DataFrame, path: str) -> str:
     """Write a new store at ``path`` holding ``rows`` (repeats kept)."""
-    return keyed_store.create(_rows(rows), path, KEY, buckets)
+    return keyed_store.create(_rows(rows), path)
 
 
 def read_store(spark: SparkSession, path: str) -> DataFrame:
     """All stored rows: channel_title, date, predicted_views, computed_at.
     A store never written reads as empty."""
     try:
-        return keyed_store.read(spark, path, ROW_SCHEMA)
+        return keyed_store.read(spark, path, ROW_SCHEMA, KEY)
     except AnalysisException:
         return spark.createDataFrame([], ROW_SCHEMA)
 
 
-def save_forecasts(spark: SparkSession, new_rows: DataFrame, path: str,
-                   buckets: int = STORE_BUCKETS) -> None:
+def save_forecasts(spark: SparkSession, new_rows: DataFrame, path: str) -> None:
     """Replace the stored rows of every channel in ``new_rows`` by its new
     rows; all other channels keep their stored rows, repeats included."""
-    keyed_store.replace_keys(_rows(new_rows), path, KEY, buckets)
+    keyed_store.replace_keys(_rows(new_rows), path)

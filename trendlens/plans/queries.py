@@ -91,18 +91,18 @@ def channel_totals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_channels(spark: SparkSession, root: str) -> DataFrame:
-    """The stored leaderboard: the 50 titles with the most views."""
-    return metrics.top_channels(_videos(spark, root))
+    """The leaderboard of the 50 titles with the most views, stored and read back."""
+    return jobs.store_summary(_videos(spark, root), work_dir(spark, "summaries"), "top_channels")
 
 
 def daily_views(spark: SparkSession, root: str) -> DataFrame:
-    """Views and likes per exact title and UTC publish day."""
-    return _daily(spark, root)
+    """Views and likes per exact title and UTC publish day, stored and read back."""
+    return jobs.store_summary(_videos(spark, root), work_dir(spark, "summaries"), "daily_views")
 
 
 def category_engagement(spark: SparkSession, root: str) -> DataFrame:
-    """Mean record engagement and total views per category code."""
-    return _categories(spark, root)
+    """Mean record engagement and total views per category code, stored and read back."""
+    return jobs.store_summary(_videos(spark, root), work_dir(spark, "summaries"), "category_engagement")
 
 
 def distinct_channels(spark: SparkSession, root: str) -> DataFrame:
@@ -358,7 +358,8 @@ def file_delivery_audit(spark: SparkSession, root: str) -> DataFrame:
 def ingest_csv_exports(spark: SparkSession, root: str) -> DataFrame:
     """Ingest every delivered export file into a fresh videos table and return it."""
     files = read_table(spark, root, "trending_files")
-    return jobs.ingest(files, table_path(work_dir(spark, "ingest"), "videos"))
+    out = work_dir(spark, "ingest")
+    return jobs.ingest(files, table_path(out, "videos"), table_path(out, "cleaning_report"))
 
 
 def compute_metrics(spark: SparkSession, root: str) -> DataFrame:
@@ -451,7 +452,7 @@ def channel_totals_stream(spark: SparkSession, root: str) -> DataFrame:
 
     table, checkpoint = _stream_dirs(spark, "totals-stream")
     run(stream_table(spark, root, "trending_raw"), table, checkpoint)
-    return keyed_store.read(spark, table, metrics.channel_totals(_videos(spark, root)).schema)
+    return keyed_store.read(spark, table, metrics.channel_totals(_videos(spark, root)).schema, ["channel_title"])
 
 
 def top_channels_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -473,7 +474,7 @@ def daily_views_stream(spark: SparkSession, root: str) -> DataFrame:
 
     table, checkpoint = _stream_dirs(spark, "daily-stream")
     run(stream_table(spark, root, "trending_raw"), table, checkpoint)
-    return keyed_store.read(spark, table, _daily(spark, root).schema)
+    return keyed_store.read(spark, table, _daily(spark, root).schema, ["channel_title", "date"])
 
 
 def category_engagement_stream(spark: SparkSession, root: str) -> DataFrame:

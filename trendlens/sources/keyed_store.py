@@ -1,79 +1,56 @@
 """A Parquet table whose rows are replaced by key.
 
-Rows are spread over a fixed number of storage partitions (``bucket``) by a
-hash of the key columns.  Replacing keys rewrites only the partitions that
-hold them, carrying over their other rows; every other partition is left
-untouched.  The rewritten content is checkpointed to the shared checkpoint
-folder before the write, so the write never reads the files it replaces,
-and a retried batch writes the same content again (replacing by key is
-idempotent).  One writer at a time is assumed.
+Every save is appended as a storage partition of its own (``save``), and the
+rows of a key are those of the newest save that has the key.  No save touches
+what earlier ones wrote: an interrupted save leaves every other key as it was,
+and its retry brings the same rows again.  Writes cost as much as the rows
+saved, whatever the table holds.  One writer at a time is assumed.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import LongType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
-from trendlens.session import materialize
+FIRST = -1      # the save that creates a store; later ones count from 0
 
-DEFAULT_BUCKETS = 64
 
+def _saves(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    return spark.read.schema(StructType([*schema.fields, StructField("save", LongType())])).parquet(path)
 
-def bucket_of(keys: list[str], buckets: int) -> Column:
-    """Storage partition of a key (NULL keys hash like any other value)."""
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
 
-
-def store_schema(rows_schema: StructType) -> StructType:
-    return StructType(list(rows_schema.fields) + [StructField("bucket", IntegerType())])
-
-
-def _write(content: DataFrame, path: str, dynamic: bool) -> None:
-    (content.repartition("bucket").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic" if dynamic else "static")
-     .partitionBy("bucket").parquet(path))
-
-
-def create(rows: DataFrame, path: str, keys: list[str], buckets: int = DEFAULT_BUCKETS) -> str:
+def create(rows: DataFrame, path: str) -> str:
     """Write a new store at ``path`` holding ``rows`` (repeats kept)."""
-    _write(rows.withColumn("bucket", bucket_of(keys, buckets)), path, False)
+    rows.withColumn("save", F.lit(FIRST).cast("bigint")).write.mode("overwrite").option(
+        "partitionOverwriteMode", "static").partitionBy("save").parquet(path)
     return path
 
 
-def read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """All stored rows (without the bucket column)."""
-    return spark.read.schema(store_schema(schema)).parquet(path).select(*schema.names)
-
-
-def exists(spark: SparkSession, path: str, schema: StructType) -> bool:
-    try:
-        spark.read.schema(store_schema(schema)).parquet(path).limit(0).collect()
-        return True
-    except AnalysisException:
-        return False
+def read(spark: SparkSession, path: str, schema: StructType, keys: list[str]) -> DataFrame:
+    """All stored rows: of each key, those of its newest save."""
+    newest = F.max("save").over(Window.partitionBy(*keys))
+    return _saves(spark, path, schema).withColumn("_newest", newest).where(
+        F.col("save") == F.col("_newest")).select(*schema.names)
 
 
-def replace_keys(new_rows: DataFrame, path: str, keys: list[str],
-                 buckets: int = DEFAULT_BUCKETS) -> None:
+def replace_keys(new_rows: DataFrame, path: str, save: int | None = None) -> None:
     """Make the stored rows of every key in ``new_rows`` exactly its rows in
-    ``new_rows``; rows of all other keys stay as stored, repeats included."""
-    spark = new_rows.sparkSession
-    schema = new_rows.schema
-    fresh = materialize(new_rows.withColumn("bucket", bucket_of(keys, buckets)))
-    # At most ``buckets`` values, a fixed bound, so collecting them is safe.
-    touched = [r[0] for r in fresh.select("bucket").distinct().collect()]
-    if not touched:
-        return
-    try:
-        stored = (spark.read.schema(store_schema(schema)).parquet(path)
-                  .where(F.col("bucket").isin(touched)))
-    except AnalysisException:
-        _write(fresh, path, False)
-        return
-    fresh_keys = fresh.select(*keys).distinct()
-    cond = [stored[k].eqNullSafe(fresh_keys[k]) for k in keys]
-    kept = stored.join(fresh_keys, cond, "left_anti")
-    content = materialize(kept.unionByName(fresh))
-    _write(content, path, True)
+    ``new_rows``; rows of all other keys stay as stored, repeats included.
+
+    ``save`` numbers the save, so that a repeated stream batch replaces its own
+    first attempt; by default it is the next free number.
+    """
+    if save is None:
+        try:
+            last = _saves(new_rows.sparkSession, path, new_rows.schema).agg(F.max("save")).first()[0]
+        except AnalysisException:   # nothing stored yet
+            last = None
+        save = FIRST + 1 if last is None else last + 1
+    new_rows.write.mode("overwrite").parquet(f"{path}/save={save}")
+
+
+def compact(spark: SparkSession, path: str, new_path: str, schema: StructType, keys: list[str]) -> str:
+    """Write a new store that holds only the current rows of the one at ``path``."""
+    return create(read(spark, path, schema, keys), new_path)

@@ -3,8 +3,8 @@
 Totals are Structured Streaming aggregations whose running state lives in
 the query's checkpoint.  In update mode each micro-batch emits the complete
 current totals of the keys it changed, and those rows replace the stored
-rows of the same keys (a keyed store rewrites only the partitions holding
-them).  Because a batch always carries full totals, replaying a batch after
+rows of the same keys (a keyed store appends them under the batch's number).
+Because a batch always carries full totals, replaying a batch after
 a failure writes the same rows again: nothing is double counted.  Every
 record counts however late it arrives (no watermark drops it); the state is
 one row per key, the size of the table it maintains.
@@ -22,9 +22,9 @@ from trendlens.sources import keyed_store
 from trendlens.streaming.sources import run_until_caught_up
 
 
-def _upsert_into(path: str, keys: list[str]):
-    def apply(batch: DataFrame, _batch_id: int) -> None:
-        keyed_store.replace_keys(batch, path, keys)
+def _upsert_into(path: str):
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        keyed_store.replace_keys(batch, path, batch_id)
     return apply
 
 
@@ -36,12 +36,12 @@ def channel_totals_stream(raw_stream: DataFrame, totals_path: str, checkpoint: s
     is ranked by its whole total)."""
     totals = clean_videos(raw_stream).groupBy("channel_title").agg(
         F.sum("views").alias("total_views"), F.sum("likes").alias("total_likes"))
-    upsert = _upsert_into(totals_path, ["channel_title"])
+    upsert = _upsert_into(totals_path)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         upsert(batch, batch_id)
         if top_path:
-            stored = keyed_store.read(batch.sparkSession, totals_path, batch.schema)
+            stored = keyed_store.read(batch.sparkSession, totals_path, batch.schema, ["channel_title"])
             top = stored.orderBy(*leaderboard_order()).limit(LEADERBOARD_SIZE)
             top.write.mode("overwrite").parquet(top_path)
 
@@ -55,7 +55,7 @@ def daily_views_stream(raw_stream: DataFrame, daily_path: str, checkpoint: str)
              .groupBy("channel_title", "date")
              .agg(F.sum("views").alias("daily_views"), F.sum("likes").alias("daily_likes")))
     writer = daily.writeStream.outputMode("update").foreachBatch(
-        _upsert_into(daily_path, ["channel_title", "date"]))
+        _upsert_into(daily_path))
     run_until_caught_up(writer, checkpoint)
 
 

@@ -36,8 +36,8 @@ def _materialised(batch: DataFrame) -> DataFrame:
 
 
 def _write_batch(answers: DataFrame, out_path: str, batch_id: int) -> None:
-    (answers.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(out_path))
+    # A batch without answers still leaves an empty table to read.
+    answers.write.mode("overwrite").parquet(f"{out_path}/batch_id={batch_id}")
 
 
 def read_answers(spark, out_path: str) -> DataFrame:
