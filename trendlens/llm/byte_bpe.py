@@ -159,7 +159,8 @@ def decode(coded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
         import pyarrow as pa
 
         spellings = pa.array(table.value, pa.large_binary())
-        for batch in batches:
+        # Few texts at a time: their tokens take several times their bytes.
+        for batch in (batch.slice(start, 256) for batch in batches for start in range(0, len(batch), 256)):
             ids = batch.column("ids")
             joined = spellings.take(ids.flatten())
             ends = np.frombuffer(joined.buffers()[1], dtype=np.int64, count=len(joined) + 1 + joined.offset)
