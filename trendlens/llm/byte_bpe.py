@@ -20,6 +20,7 @@ from trendlens.llm.staging import utf8
 
 # The split pattern that belongs to the rank files.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+BLOCK_BYTES = 4 << 20   # of text in a block; its arrays take some 30 times that
 COMMON = 1000   # a word is common in a block if it makes up over 1/COMMON of it
 
 WORDS = ("block bigint, owner int, docs array<bigint>, sizes binary, "
@@ -42,7 +43,7 @@ def _words(owners: int):
         from pyspark import TaskContext
 
         split, part = regex.compile(SPLIT).findall, TaskContext.get().partitionId()
-        for number, (batch, texts) in enumerate(utf8(batches)):
+        for number, (batch, texts) in enumerate(utf8(batches, limit=BLOCK_BYTES)):
             block = (part << 32) + number
             index = Numbering()
             found = [np.fromiter(map(index.__getitem__, split(text.decode())), dtype=np.int32) for text in texts]
