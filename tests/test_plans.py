@@ -1,6 +1,7 @@
 """Physical plans: pruned scans, partial aggregation, no Python on the hot
 path, no single-partition exchanges and no nested-loop joins."""
 
+from trendlens.operators import metrics
 from trendlens.plans import queries
 
 from .conftest import data_dir
@@ -14,7 +15,8 @@ def _plan(df) -> str:
 
 
 def test_leaderboard_is_pruned_partial_and_top_k(spark):
-    plan = _plan(queries.top_channels(spark, data_dir("sf0.01")))
+    # The plan that builds the table; the query itself reads the stored one.
+    plan = _plan(metrics.top_channels(queries.clean_videos(spark, data_dir("sf0.01"))))
     assert "ReadSchema: struct<channel_title:string,views:string,likes:string>" in plan
     assert "partial_sum" in plan
     assert "TakeOrderedAndProject" in plan
