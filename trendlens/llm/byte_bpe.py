@@ -1,9 +1,9 @@
 """Byte-level BPE over a corpus: every distinct word is encoded once.
 
 Texts are cut into pre-tokens, block by block (a block is a bounded part of an
-Arrow batch).  Each distinct pre-token of a block travels once, with all its
-positions, to the task that owns the word; that task encodes the word once and
-sends the ids back to the block, where the positions put them in order.
+Arrow batch).  Each distinct pre-token of a block travels once to the task that
+owns the word; that task encodes the word once and sends the ids back to the
+block, where the order of its words turns them into texts again.
 """
 
 from __future__ import annotations
@@ -15,17 +15,18 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendlens.llm.packing import Numbering, in_order, pack, unpack
+from trendlens.llm.packing import Numbering, by_frequency, from_frequency, pack, release, squeeze, unpack
 from trendlens.llm.staging import utf8
 
 # The split pattern that belongs to the rank files.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 BLOCK_BYTES = 4 << 20   # of text in a block; its arrays take some 30 times that
-COMMON = 1000   # a word is common in a block if it makes up over 1/COMMON of it
 
-WORDS = ("block bigint, owner int, docs array<bigint>, sizes binary, "
-         "spelling binary, lengths binary, counts binary, gaps binary")
-CODED = "block bigint, docs array<bigint>, sizes binary, ids binary, lengths binary, counts binary, gaps binary"
+# Rows of words have numbers (their places in the block's list of words),
+# spelling and lengths; the row of the block's texts has docs, sizes and order.
+WORDS = ("block bigint, owner int, numbers binary, spelling binary, lengths binary, "
+         "docs array<bigint>, sizes binary, order binary")
+CODED = "block bigint, numbers binary, ids binary, lengths binary, docs array<bigint>, sizes binary, order binary"
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -35,48 +36,35 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 def _words(owners: int):
-    """Blocks of documents to rows of words with their positions, one row for
-    each task that owns some of the block's words."""
+    """Blocks of documents to a row for the texts, and one for each task that
+    owns some of the block's words."""
     def run(batches):
         import pyarrow as pa
         import regex
         from pyspark import TaskContext
 
         split, part = regex.compile(SPLIT).findall, TaskContext.get().partitionId()
+        kinds = (pa.int64(), pa.int32(), *[pa.binary()] * 3, pa.list_(pa.int64()), *[pa.binary()] * 2)
+        names = ["block", "owner", "numbers", "spelling", "lengths", "docs", "sizes", "order"]
         for number, (batch, texts) in enumerate(utf8(batches, limit=BLOCK_BYTES)):
             block = (part << 32) + number
             index = Numbering()
             found = [np.fromiter(map(index.__getitem__, split(text.decode())), dtype=np.int32) for text in texts]
-            sizes = np.array([len(f) for f in found])
-            words = np.concatenate(found)
-            counts = np.bincount(words, minlength=len(index))
+            listed, places = by_frequency(np.concatenate(found))
+            rows = [(block, (number + part) % owners, None, None, None, batch.column("doc_id").to_pylist(),
+                     pack(np.array([len(f) for f in found])), squeeze(pack(places)))]
             spelling = [word.encode() for word in index]
-            owner = np.fromiter(map(zlib.crc32, spelling), dtype=np.int64, count=len(spelling))
-            # Tasks share a common word by block, or its positions would all meet in one.
-            owner = (owner + np.where(counts * COMMON > len(words), number + part, 0)) % owners
-            order = np.argsort(owner, kind="stable")
-            rank = np.empty_like(order)
-            rank[order] = np.arange(len(order))
-            at = np.argsort(rank[words], kind="stable")
-            counts = counts[order]
-            ends = np.cumsum(counts)
-            gaps = np.diff(at, prepend=0)
-            firsts = (ends - counts)
-            gaps[firsts] = at[firsts]
-            cuts = np.searchsorted(owner[order], np.arange(owners + 1))
-            rows = []
-            for task in np.flatnonzero(np.diff(cuts)):
-                low, high = cuts[task], cuts[task + 1]
-                own = [spelling[i] for i in order[low:high]]
-                rows.append((block, int(task), None, None, b"".join(own), pack(np.array([len(w) for w in own])),
-                             pack(counts[low:high]), pack(gaps[firsts[low]:ends[high - 1]])))
-            rows.append((block, (number + part) % owners, batch.column("doc_id").to_pylist(), pack(sizes),
-                         b"", b"", b"", b""))
+            spelling = [spelling[i] for i in listed]
+            owner = np.fromiter(map(zlib.crc32, spelling), dtype=np.int64, count=len(spelling)) % owners
+            by_owner = np.argsort(owner, kind="stable")
+            for own in np.split(by_owner, np.flatnonzero(np.diff(owner[by_owner])) + 1):
+                if len(own):
+                    words = [spelling[i] for i in own]
+                    rows.append((block, int(owner[own[0]]), pack(np.diff(own, prepend=0)), squeeze(b"".join(words)),
+                                 pack(np.array([len(w) for w in words])), None, None, None))
             for start in range(0, len(rows), 256):
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(column, kind) for column, kind in zip(zip(*rows[start:start + 256]), (
-                        pa.int64(), pa.int32(), pa.list_(pa.int64()), *[pa.binary()] * 5))],
-                    names=["block", "owner", "docs", "sizes", "spelling", "lengths", "counts", "gaps"])
+                    [pa.array(column, kind) for column, kind in zip(zip(*rows[start:start + 256]), kinds)], names=names)
     return run
 
 
@@ -90,42 +78,49 @@ def _code(ranks):
         encode = tiktoken.Encoding("words", pat_str=r"(?s:.+)", mergeable_ranks=ranks.value,
                                    special_tokens={}).encode_ordinary
         known: dict[bytes, list[int]] = {}
+
+        def coded(spelling, sizes):
+            if spelling is None:
+                return None, None
+            words, ends, found = release(spelling), np.cumsum(unpack(sizes)).tolist(), []
+            for start, end in zip([0, *ends], ends):
+                word = words[start:end]
+                if word not in known:
+                    if len(known) >= 1 << 17:   # bounds the memory of a task
+                        known.clear()
+                    known[word] = encode(word.decode())
+                found.append(known[word])
+            return squeeze(pack(np.array([i for ids in found for i in ids]))), pack(np.array([len(ids) for ids in found]))
+
         for batch in batches:
-            ids, lengths = [], []
-            for spelling, sizes in zip(batch.column("spelling").to_pylist(), batch.column("lengths").to_pylist()):
-                ends = np.cumsum(unpack(sizes)).tolist()
-                coded = []
-                for start, end in zip([0, *ends], ends):
-                    word = spelling[start:end]
-                    if word not in known:
-                        if len(known) >= 1 << 17:   # bounds the memory of a task
-                            known.clear()
-                        known[word] = encode(word.decode())
-                    coded.append(known[word])
-                ids.append(pack(np.array([i for c in coded for i in c], dtype=np.int64)))
-                lengths.append(pack(np.array([len(c) for c in coded], dtype=np.int64)))
+            rows = [coded(spelling.as_py(), sizes.as_py())
+                    for spelling, sizes in zip(batch.column("spelling"), batch.column("lengths"))]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("block"), batch.column("docs"), batch.column("sizes"), pa.array(ids, pa.binary()),
-                 pa.array(lengths, pa.binary()), batch.column("counts"), batch.column("gaps")],
-                names=["block", "docs", "sizes", "ids", "lengths", "counts", "gaps"])
+                [batch.column("block"), batch.column("numbers"), pa.array([ids for ids, _ in rows], pa.binary()),
+                 pa.array([lengths for _, lengths in rows], pa.binary()), *map(batch.column, ("docs", "sizes", "order"))],
+                names=["block", "numbers", "ids", "lengths", "docs", "sizes", "order"])
     return run
 
 
 def _reassemble(rows):
     """All rows of one block to its documents with their ids in text order."""
     import pyarrow as pa
-
-    def column(name):
-        return unpack(b"".join(value or b"" for value in rows.column(name).to_pylist()))
-
-    docs = next(d for d in rows.column("docs").to_pylist() if d is not None)
-    ids, lengths, counts, gaps = (column(name) for name in ("ids", "lengths", "counts", "gaps"))
-    word = in_order(counts, gaps)
+    import pyarrow.compute as pc
+
+    text = rows.filter(pc.is_valid(rows["docs"])).to_pylist()[0]
+    words = rows.filter(pc.is_valid(rows["numbers"]))
+    none = np.zeros(0, dtype=np.int64)
+    listed = np.concatenate([none, *(np.cumsum(unpack(n)) for n in words["numbers"].to_pylist())])
+    ids = np.concatenate([none, *(unpack(release(i)) for i in words["ids"].to_pylist())])
+    lengths = unpack(b"".join(words["lengths"].to_pylist()))
+    row = np.empty_like(listed)
+    row[listed] = np.arange(len(listed))
+    word = row[from_frequency(unpack(release(text["order"])), len(listed))]
     ends = np.cumsum(lengths[word])
     begin = (np.cumsum(lengths) - lengths)[word]
     taken = np.arange(ends[-1] if len(ends) else 0) + np.repeat(begin - (ends - lengths[word]), lengths[word])
-    bounds = np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(column("sizes"))]).astype(np.int64)]
-    return pa.table({"doc_id": pa.array(docs, pa.int64()), "ids": pa.ListArray.from_arrays(
+    bounds = np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(unpack(text["sizes"]))]).astype(np.int64)]
+    return pa.table({"doc_id": pa.array(text["docs"], pa.int64()), "ids": pa.ListArray.from_arrays(
         pa.array(bounds, pa.int32()), pa.array(ids[taken], pa.int32()))})
 
 

@@ -1,4 +1,4 @@
-"""Compact forms of the positions at which words stand in a block of texts."""
+"""Compact forms of the order in which words stand in a block of texts."""
 
 from __future__ import annotations
 
@@ -44,3 +44,34 @@ def in_order(counts: np.ndarray, gaps: np.ndarray) -> np.ndarray:
     word = np.empty(len(at), dtype=np.int64)
     word[at] = np.repeat(np.arange(len(counts)), counts)
     return word
+
+
+def squeeze(data: bytes) -> bytes:
+    """Compressed ``data``, after 8 bytes that hold its length."""
+    import pyarrow as pa
+
+    return len(data).to_bytes(8, "little") + pa.Codec("zstd", compression_level=3).compress(data, asbytes=True)
+
+
+def release(squeezed: bytes) -> bytes:
+    """The data that ``squeeze`` was given."""
+    import pyarrow as pa
+
+    return pa.decompress(squeezed[8:], int.from_bytes(squeezed[:8], "little"), codec="zstd", asbytes=True)
+
+
+def by_frequency(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct words, most frequent first, and the text as places in that
+    list from 1 on.  ``words`` are numbered in order of appearance, so those
+    that appear once need no place: 0 stands for the next of them."""
+    counts = np.bincount(words)
+    order = np.argsort(-counts, kind="stable")
+    place = np.empty_like(order)
+    place[order] = np.arange(1, len(order) + 1)
+    return order, np.where(counts == 1, 0, place)[words]
+
+
+def from_frequency(places: np.ndarray, distinct: int) -> np.ndarray:
+    """Indexes, from 0 on, into the list of ``distinct`` words by frequency."""
+    once = places == 0
+    return np.where(once, distinct - once.sum() + np.cumsum(once) - 1, places - 1)
