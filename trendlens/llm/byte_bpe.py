@@ -20,7 +20,7 @@ from trendlens.llm.staging import utf8
 
 # The split pattern that belongs to the rank files.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-BLOCK_BYTES = 4 << 20   # of text in a block; its arrays take some 30 times that
+BLOCK_BYTES = 8 << 20   # of text in a block; its arrays take some 30 times that
 
 # Rows of words have numbers (their places in the block's list of words),
 # spelling and lengths; the row of the block's texts has docs, sizes and order.
