@@ -133,3 +133,25 @@ def category_engagement_by_country(videos: DataFrame) -> DataFrame:
     """Mean engagement and total views per (country, category code)."""
     return videos.groupBy("country", "category_id").agg(
         F.avg("engagement").alias("avg_engagement"), F.sum("views").alias("sum_views"))
+
+
+def category_by_day(videos: DataFrame) -> DataFrame:
+    """Plain mean of row engagement and total views per category code and UTC
+    publish day; a missing code or day is a group of its own."""
+    require(videos, ["category_id", "publish_time_ts", "engagement", "views"], "category_by_day")
+    return videos.groupBy("category_id", utc_day("publish_time_ts").alias("date")).agg(
+        F.avg("engagement").alias("avg_engagement"), F.sum("views").alias("sum_views"))
+
+
+def channel_growth(daily: DataFrame) -> DataFrame:
+    """Change of each title's daily views since its previous row, and the mean
+    change over the last 7 calendar days.
+
+    Days without a row add nothing to the mean.  Both windows share one
+    shuffle and sort, and a title has at most one row a day.
+    """
+    by_day = Window.partitionBy("channel_title").orderBy(F.unix_date("date"))
+    change = F.col("daily_views") - F.lag("daily_views").over(by_day)
+    return (daily.where("channel_title is not null and date is not null")
+            .select("channel_title", "date", "daily_views", change.alias("views_change"))
+            .withColumn("views_change_avg_7d", F.avg("views_change").over(by_day.rangeBetween(-6, 0))))

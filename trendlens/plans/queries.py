@@ -150,6 +150,38 @@ def channel_reach(spark: SparkSession, root: str) -> DataFrame:
     return videos.channel_reach(_videos(spark, root))
 
 
+def category_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Mean engagement and total views per category and publish day (the category chart's time axis)."""
+    return metrics.category_by_day(_videos(spark, root))
+
+
+def channel_directory(spark: SparkSession, root: str) -> DataFrame:
+    """Real channels with their usual spelling and totals, stored as the channels table and read back."""
+    folder = work_dir(spark, "summaries")
+    write_table(videos.channel_directory(_videos(spark, root)), folder, "channels")
+    return read_table(spark, folder, "channels")
+
+
+def channel_growth(spark: SparkSession, root: str) -> DataFrame:
+    """Per channel: the change of daily views from row to row and its 7-day mean."""
+    return metrics.channel_growth(_daily(spark, root))
+
+
+def channel_views_gained(spark: SparkSession, root: str) -> DataFrame:
+    """Views that each channel's videos gained from one trending day to the next."""
+    return videos.channel_views_gained(_videos(spark, root))
+
+
+def market_spread(spark: SparkSession, root: str) -> DataFrame:
+    """Per ordered pair of markets: videos that trended in the first one earlier, and by how many days."""
+    return videos.market_spread(_videos(spark, root))
+
+
+def tag_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Per tag: videos and channels that use it, and the views those videos reached."""
+    return videos.tag_performance(_videos(spark, root))
+
+
 # --- reports --------------------------------------------------------------
 
 def count_labels(spark: SparkSession, root: str) -> DataFrame:
