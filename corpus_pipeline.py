@@ -1,7 +1,7 @@
 """From a folder of corpus tables to token ids for training.
 
-Each stage takes the documents that the one before it kept and returns those
-it keeps itself, with the columns of the documents table; the last returns the
+Each stage takes the documents that the one before it returned and returns
+those that go on, with the columns of the documents table; the last returns the
 token ids.  ``run`` stores every stage's result in the shared folder before
 the next one reads it.
 """
@@ -46,11 +46,9 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out the domains that exceed their target weight."""
-    mix = queries.domain_mix(docs, read_table(spark, sf_dir, "labels"))
-    if mix is None:
-        return docs
-    return docs.where(mixing.copies(F.col("doc_id"), mixing.text_rate(mix, F.col("text"))) > 0)
+    """Repeat documents of domains below their target weight and thin out
+    those above it; the number of words stays about the same."""
+    return mixing.repeated(docs, queries.domain_mix(docs, read_table(spark, sf_dir, "labels")))
 
 
 def to_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

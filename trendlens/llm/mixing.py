@@ -99,6 +99,28 @@ def text_rate(mix: Mix, text: Column) -> Column:
     return F.pandas_udf(of, "double")(text.cast("string"))
 
 
+def _goal(held: np.ndarray, weights: np.ndarray, total: float | None, highest_rate: float) -> np.ndarray:
+    """Words to aim for in each domain.
+
+    ``held`` are those that the corpus has; a weight of NaN stands for a
+    domain's own share of them.  What a domain lacks even at the highest rate
+    goes to the others by their weights, so that the total stays.
+    """
+    own = held / max(held.sum(), 1)
+    stated = ~np.isnan(weights)
+    weights = np.where(stated, weights / np.nansum(weights) * own[stated].sum(), own)
+    if total is None and highest_rate <= 1:
+        return weights * (held[weights > 0] / weights[weights > 0]).min(initial=held.sum())
+    total, room = held.sum() if total is None else total, highest_rate * held
+    full = np.zeros(len(held), dtype=bool)
+    while True:
+        rest = weights * (total - room[full].sum()) / max(weights[~full].sum(), 1e-12)
+        goal = np.where(full, room, rest)
+        if not (goal > room).any():
+            return goal
+        full |= goal > room
+
+
 def fit(docs: DataFrame, labels: DataFrame, targets: dict[str, float], total: float | None = None,
         highest_rate: float = 1.0, per_domain: int = 300, longest: int = 50_000, max_steps: int = 20,
         tolerance: float = 2e-3) -> Mix | None:
@@ -106,20 +128,23 @@ def fit(docs: DataFrame, labels: DataFrame, targets: dict[str, float], total: fl
 
     ``labels`` (doc_id, domain) teach the domains; about ``per_domain`` whole
     texts of each, of at most ``longest`` characters, are used.  ``targets``
-    are relative weights by domain; a domain without a target gets none, and
-    targets without labelled texts are left out.  ``total`` is the number of
-    words to aim for: by default as many as allow every target at rate 1 or
-    less.  None if there is nothing to learn from or to mix.
+    are relative weights by domain; a domain without a target keeps its share
+    of the corpus, and targets without labelled texts are left out.  ``total``
+    is the number of words to aim for: by default as many as ``docs`` have,
+    for which scarce domains repeat, or, where ``highest_rate`` lets none
+    repeat, as many as allow every target.  None if there is nothing to learn
+    from or to mix.
 
     Every step is one sum over all documents.  It moves each document's rate
     along the gradient of the squared differences, measured so that one step
-    would solve the problem if no rate met its bounds.
+    would solve the problem if no rate met its bounds.  The steps up to the
+    smallest difference are kept.
     """
     labels = labels.where("doc_id is not null and domain is not null").select(
         F.col("doc_id").cast("bigint"), F.col("domain").cast("string"))
     mix = _classifier(docs, labels, per_domain, longest, highest_rate)
-    weights = np.array([targets.get(d, 0.0) for d in mix.domains]) if mix else np.zeros(0)
-    if not weights.sum():
+    weights = np.array([targets.get(d, np.nan) for d in mix.domains]) if mix else np.zeros(0)
+    if not np.nansum(weights):
         return None
     count = len(weights)
     words = F.size(F.filter(F.split("text", r"[\x20\x09-\x0D]+"), lambda word: word != ""))
@@ -129,17 +154,19 @@ def fit(docs: DataFrame, labels: DataFrame, targets: dict[str, float], total: fl
                        for i in range(count) for j in range(count)]).first()
     spread = np.array(pairs, dtype=float).reshape(count, count)
     held = spread.sum(axis=1)       # the probabilities of a text add up to 1
-    weights = weights / weights.sum()
-    goal = weights * (total or (held[weights > 0] / weights[weights > 0]).min())
+    goal = _goal(held, weights, total, highest_rate)
     inverse = np.linalg.pinv(spread)
+    misses = []
     for _ in range(max_steps):
         own = F.col("words") * rate(mix, F.col("member"))
         sums = rows.withColumn("own", own).agg(*[
             F.coalesce(F.sum(F.col("own") * F.col("member")[i]), F.lit(0.0)) for i in range(count)]).first()
         missed = np.array(sums, dtype=float) - goal
-        if np.abs(missed).max() <= tolerance * max(goal.sum(), 1):
+        misses.append(np.abs(missed).max())
+        if misses[-1] <= tolerance * max(goal.sum(), 1):
             break
         mix.steps.append((inverse @ missed).tolist())
+    mix.steps = mix.steps[:int(np.argmin(misses))]
     return mix
 
 
@@ -150,6 +177,15 @@ def copies(doc_id: Column, rate: Column, seed: int = 5) -> Column:
     return (F.floor(rate) + (draw < rate - F.floor(rate)).cast("bigint")).cast("int")
 
 
+def repeated(docs: DataFrame, mix: Mix | None) -> DataFrame:
+    """The rows of ``docs`` (doc_id, text and others), each as often as its
+    copies say."""
+    if mix is None:
+        return docs
+    times = docs.withColumn("copies", copies(F.col("doc_id"), text_rate(mix, F.col("text"))))
+    return times.select(*docs.columns, F.explode(F.array_repeat(F.lit(0), F.col("copies"))).alias("copy")).drop("copy")
+
+
 def mixed(docs: DataFrame, mix: Mix | None) -> DataFrame:
     """(doc_id, membership, rate, copies) for every row of ``docs``.
 

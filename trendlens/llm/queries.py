@@ -12,6 +12,8 @@ from trendlens.sources.tables import read_table
 
 # Share of the words that each domain should have in the training mix.
 DOMAIN_WEIGHTS = {"en": 0.60, "de": 0.15, "fr": 0.15, "es": 0.08, "low": 0.02}
+# Texts of scarce domains appear up to this often; beyond it, models learn them by heart.
+HIGHEST_RATE = 10.0
 
 
 def _held_out(folds: int, fold: int) -> Column:
@@ -76,11 +78,12 @@ def stated_licenses(spark: SparkSession, root: str) -> DataFrame:
 
 def domain_mix(docs: DataFrame, labels: DataFrame) -> mixing.Mix | None:
     """Mix ``docs`` to DOMAIN_WEIGHTS: a text's domain is its language, or
-    "low" if the labels call its quality low."""
+    "low" if the labels call its quality low.  The mix has as many words as
+    ``docs``."""
     domains = docs.where("lang is not null").select("doc_id", "lang").join(labels, "doc_id").where(
         "quality is not null").select("doc_id", F.when(F.col("quality") == 0, "low").otherwise(
             F.col("lang")).alias("domain"))
-    return mixing.fit(docs, domains, DOMAIN_WEIGHTS)
+    return mixing.fit(docs, domains, DOMAIN_WEIGHTS, highest_rate=HIGHEST_RATE)
 
 
 def domain_rates(spark: SparkSession, root: str) -> DataFrame:
