@@ -74,8 +74,11 @@ NAMES = {
 NOTICES = [subject + verb + " under {}" for subject in ("", "This work is ", "This software is ", "This document is ")
            for verb in ("licensed", "released", "distributed")] + ["SPDX-License-Identifier: {}"]
 
+# A statement that no licence is given.
+RESERVED = ("LicenseRef-All-Rights-Reserved", "All rights reserved.")
+
 
 def known_texts() -> list[tuple[str, str]]:
     """(license_id, text) of the full texts and of every notice with every name."""
     notices = [(key, notice.format(name)) for key, names in NAMES.items() for name in names for notice in NOTICES]
-    return [*FULL_TEXTS.items(), *notices]
+    return [*FULL_TEXTS.items(), RESERVED, *notices]

@@ -9,7 +9,16 @@ from pyspark.sql import functions as F
 
 from trendlens.llm.license_texts import known_texts
 
-COPYRIGHT_LINE = r"^\W*(copyright\b|\(c\)|©|all rights reserved\W*$).*"
+# Lines that start with a copyright notice.  Licences have lines that start
+# with "copyright license" or "(c) You must", which are none.
+NOTICE_LINE = (
+    r"^\W*(?:(?i:copyright)\s*(?:[:<\[{©]|(?i:\(c\)|by\b|\d{4}|yyyy))"
+    r"|Copyright\s+(?!(?i:licen[cs]e|holder|owner|notice|law|act\b|interest))\p{Lu}"
+    r"|©|(?i:\(c\))(?=.*\b(?:19|20)\d\d\b)|(?i:all rights reserved)\W*$)")
+# Where a statement may begin behind the names in such a line.
+STATEMENT = (r"[.;|]\s+|\s[-–—]\s"
+             r"|(?=\b(?i:all rights reserved|(?:licen[cs]ed|released|distributed) under|spdx-license-identifier))")
+NAME_PARTS = 5      # "Copyright 2020 J. R. R. Nobody Inc. and others" has five
 # Spellings that make no difference, and the one that stands for them.
 SPELLINGS = {
     "licence": "license", "acknowledgement": "acknowledgment", "copyright owner": "copyright holder",
@@ -18,20 +27,42 @@ SPELLINGS = {
 }
 
 
-def _canonical_line(line: Column) -> Column:
-    """Lower case, no copyright notice, words only, one spelling."""
-    words = F.trim(F.regexp_replace(F.regexp_replace(F.lower(line), COPYRIGHT_LINE, ""), r"[^\p{L}\p{N}]+", " "))
+def _words(text: Column) -> Column:
+    """Lower case, words only."""
+    return F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "))
+
+
+def _spelled(words: Column) -> Column:
+    """One spelling for those that make no difference."""
     return reduce(lambda text, pair: F.replace(text, F.lit(pair[0]), F.lit(pair[1])), SPELLINGS.items(), words)
 
 
+def _statements(line: Column) -> Column:
+    """What a line that starts with a copyright notice may state behind it:
+    each of its parts, and all that follows the names."""
+    parts = F.split(line, STATEMENT)
+    rests = F.transform(F.sequence(F.lit(1), F.least(F.size(parts), F.lit(NAME_PARTS + 1))),
+                        lambda start: F.array_join(F.slice(parts, start, F.size(parts)), " "))
+    return F.array_distinct(F.transform(F.concat(parts, rests), _words))
+
+
 def _digests(texts: DataFrame, *keep: str) -> DataFrame:
-    """``keep``, digest and whole: a row for each line that has words, and
-    one for the whole text, its lines joined, if it has several."""
-    lines = F.filter(F.transform(F.split("text", r"\r\n|\r|\n"), _canonical_line), lambda line: line != "")
-    parts = F.transform("lines", lambda line: F.struct(line.alias("words"), (F.size("lines") == 1).alias("whole")))
-    joined = F.array(F.struct(F.array_join("lines", " ").alias("words"), F.lit(True).alias("whole")))
-    return texts.select(*keep, lines.alias("lines")).select(
-        *keep, F.explode(F.when(F.size("lines") > 1, F.concat(parts, joined)).otherwise(parts)).alias("part")
+    """``keep``, digest and whole: a row for each line that has words, for
+    each statement behind a copyright notice, and for the whole text, its
+    lines joined without copyright notices, if it has several."""
+    lines = F.split("text", r"\r\n|\r|\n")
+    plain = F.filter(F.transform(F.filter(lines, lambda line: ~line.rlike(NOTICE_LINE)), _words), lambda w: w != "")
+    behind = F.flatten(F.transform(F.filter(lines, lambda line: line.rlike(NOTICE_LINE)), _statements))
+
+    def parts(words: Column, whole: Column) -> Column:
+        return F.transform(words, lambda w: F.struct(_spelled(w).alias("words"), whole.alias("whole")))
+
+    joined = F.when(F.size("plain") > 1, F.array(F.array_join("plain", " "))).otherwise(F.array().cast("array<string>"))
+    return texts.where("text is not null").select(*keep, plain.alias("plain"), behind.alias("behind")).select(
+        *keep, F.explode(F.concat(
+            parts(F.col("plain"), F.size("plain") == 1),
+            parts(F.filter("behind", lambda w: w != ""), F.size("plain") == 0),
+            parts(joined, F.lit(True)))).alias("part")
     ).select(*keep, F.sha2("part.words", 256).alias("digest"), "part.whole")
 
 
@@ -45,7 +76,8 @@ def scan(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
 
     A licence is found where a whole text or a whole line of it equals a
     whole text of ``known`` (license_id, text) but for case, punctuation, line
-    breaks, copyright lines and equivalent spellings.  Returns a row for each
+    breaks, copyright lines and equivalent spellings, or where it follows the
+    copyright notice in a line.  Returns a row for each
     document and licence found: doc_id, license_id, mentions, whole_text (the
     document is nothing but the licence).  Null, empty and blank texts have
     none; rows with one doc_id count as one document.
