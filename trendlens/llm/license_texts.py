@@ -1,7 +1,13 @@
-"""Licence texts that scans know by default, without their copyright lines."""
+"""Licence texts that scans know by default.
+
+Short ones are stated here without their copyright lines; long ones are files
+in ``full_licenses``, named by SPDX identifier.
+"""
 
 from __future__ import annotations
 
+from importlib.resources import files
+
 _WARRANTY = """
 THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES,
 INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE
@@ -77,8 +83,22 @@ NOTICES = [subject + verb + " under {}" for subject in ("", "This work is ", "Th
 # A statement that no licence is given.
 RESERVED = ("LicenseRef-All-Rights-Reserved", "All rights reserved.")
 
+# Behind this line, licences tell how to apply them; many copies leave that out.
+END = "END OF TERMS AND CONDITIONS"
+
+
+def full_texts() -> list[tuple[str, str]]:
+    """(license_id, text) of every whole licence, with and without what
+    follows its terms."""
+    found = list(FULL_TEXTS.items())
+    for file in sorted(files(__package__).joinpath("full_licenses").iterdir(), key=lambda file: file.name):
+        key, text = file.name.removesuffix(".txt"), file.read_text("utf-8")
+        terms, end, _ = text.partition(END)
+        found += [(key, text), *([(key, terms + end), (key, terms)] if end else [])]
+    return found
+
 
 def known_texts() -> list[tuple[str, str]]:
     """(license_id, text) of the full texts and of every notice with every name."""
     notices = [(key, notice.format(name)) for key, names in NAMES.items() for name in names for notice in NOTICES]
-    return [*FULL_TEXTS.items(), RESERVED, *notices]
+    return [*full_texts(), RESERVED, *notices]
