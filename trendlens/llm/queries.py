@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlens.llm import byte_bpe, exact_dedup, language, language_model, licenses, mixing, neighbours, quality, simhash, toxicity
+from trendlens.llm import (byte_bpe, exact_dedup, language, language_model, licenses, manifest, mixing, neighbours, quality,
+                           simhash, toxicity)
 from trendlens.sources.tables import read_table
 
 # Share of the words that each domain should have in the training mix.
@@ -97,3 +98,15 @@ def text_probabilities(spark: SparkSession, root: str) -> DataFrame:
     one seventh of the documents."""
     docs = read_table(spark, root, "documents")
     return language_model.score(docs.withColumn("held_out", _held_out(7, 2)))
+
+
+def manifest_proofs(spark: SparkSession, root: str) -> DataFrame:
+    """A manifest of all documents, and what it says of a copy in which every
+    fifth document's text has lost its capitals."""
+    docs, capitals = read_table(spark, root, "documents"), "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    columns = [F.col(name) for name in ("doc_id", "source", "lang", "n_chars")]
+    changed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    leaf = manifest.row_digest(*columns, F.col("text"))
+    copied = manifest.row_digest(*columns, F.translate("text", capitals, capitals.lower()))
+    return manifest.prove(docs.select("doc_id", "source", leaf.alias("leaf"),
+                                      F.when(changed, copied).otherwise(leaf).alias("claimed")))
