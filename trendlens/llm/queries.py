@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlens.llm import (byte_bpe, exact_dedup, language, language_model, licenses, manifest, mixing, neighbours, quality,
-                           simhash, toxicity)
+                           sequences, simhash, toxicity, vocabularies)
 from trendlens.sources.tables import read_table
 
 # Share of the words that each domain should have in the training mix.
@@ -110,3 +110,10 @@ def manifest_proofs(spark: SparkSession, root: str) -> DataFrame:
     copied = manifest.row_digest(*columns, F.translate("text", capitals, capitals.lower()))
     return manifest.prove(docs.select("doc_id", "source", leaf.alias("leaf"),
                                       F.when(changed, copied).otherwise(leaf).alias("claimed")))
+
+
+def packed_sequences(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """All documents in sequences of 1,024 tokens, each document ended by token 2."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    vocabulary = vocabularies.read_vocabulary(os.path.join(folder, "byte_bpe_50k.json"))
+    return sequences.pack(sequences.pieces(read_table(spark, root, "documents"), vocabulary, end_id=2, length=1024), 1024)
