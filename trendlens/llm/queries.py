@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlens.llm import (byte_bpe, exact_dedup, language, language_model, licenses, manifest, mixing, neighbours, quality,
-                           sequences, simhash, toxicity, vocabularies)
+from trendlens.llm import (alignment, byte_bpe, exact_dedup, language, language_model, licenses, manifest, mixing,
+                           neighbours, quality, sequences, simhash, toxicity, vocabularies)
 from trendlens.sources.tables import read_table
 
 # Share of the words that each domain should have in the training mix.
@@ -117,3 +117,12 @@ def packed_sequences(spark: SparkSession, root: str, tokenizer_dir: str | None =
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     vocabulary = vocabularies.read_vocabulary(os.path.join(folder, "byte_bpe_50k.json"))
     return sequences.pack(sequences.pieces(read_table(spark, root, "documents"), vocabulary, end_id=2, length=1024), 1024)
+
+
+def aligned_tokens(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of the 50k byte-level and the 32k piece vocabulary
+    correspond in every document."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    with open(os.path.join(folder, "piece_bpe_32k.model"), "rb") as file:
+        tokenizers = alignment.Tokenizers(vocabularies.read_vocabulary(os.path.join(folder, "byte_bpe_50k.json")), file.read())
+    return alignment.align(read_table(spark, root, "documents"), tokenizers)
