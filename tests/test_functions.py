@@ -123,3 +123,11 @@ def test_fixed_matches_exact_decimal_rounding(spark):
             if text.startswith("-") and Decimal(text) == 0 and v > -0.0:
                 text = text[1:]
             assert g == text, (v, d, g, text)
+
+
+def test_a_total_past_64_bits_is_null_for_its_channel_only(spark):
+    from trendlens.operators import metrics
+
+    videos = spark.createDataFrame([("a", 2**63 - 1, 1), ("a", 1, 1), ("b", 5, 2)],
+                                   "channel_title string, views bigint, likes bigint")
+    assert sorted(map(tuple, metrics.channel_totals(videos).collect())) == [("a", None, 2), ("b", 5, 2)]

@@ -41,3 +41,9 @@ def test_pairs_equal_brute_force(spark, folder, mode, top_k):
             want += [(pattern, title) for title, text in texts if matcher.search(text)][:top_k]
     assert got == sorted(want)
     assert got
+
+
+def test_dollar_is_the_end_of_the_text():
+    assert not compile_pattern("kitchen$").search("my kitchen\n")
+    assert compile_pattern("kitchen$").search("my kitchen")
+    assert compile_pattern(r"[$]5\$").search("a $5$ b") and compile_pattern("[") is None

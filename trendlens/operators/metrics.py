@@ -3,6 +3,8 @@
 All of them are hash aggregations: Spark sums partially inside each task
 before the shuffle, so a channel or category holding a large share of the
 records costs one partial row per task, not a hot reducer.
+
+A total that leaves 64 bits is NULL; the other groups keep theirs.
 """
 
 from __future__ import annotations
@@ -31,7 +33,7 @@ def channel_totals(videos: DataFrame) -> DataFrame:
     """Total views and likes per exact channel title (NULL title one group)."""
     require(videos, ["channel_title", "views", "likes"], "channel_totals")
     return videos.groupBy("channel_title").agg(
-        F.sum("views").alias("total_views"), F.sum("likes").alias("total_likes"))
+        F.try_sum("views").alias("total_views"), F.try_sum("likes").alias("total_likes"))
 
 
 def top_channels(videos: DataFrame, k: int = LEADERBOARD_SIZE) -> DataFrame:
@@ -68,14 +70,14 @@ def daily_views(videos: DataFrame) -> DataFrame:
     require(videos, ["channel_title", "publish_time_ts", "views", "likes"], "daily_views")
     return (videos.withColumn("date", utc_day("publish_time_ts"))
             .groupBy("channel_title", "date")
-            .agg(F.sum("views").alias("daily_views"), F.sum("likes").alias("daily_likes")))
+            .agg(F.try_sum("views").alias("daily_views"), F.try_sum("likes").alias("daily_likes")))
 
 
 def category_engagement(videos: DataFrame) -> DataFrame:
     """Plain mean of row engagement and total views per exact category code."""
     require(videos, ["category_id", "engagement", "views"], "category_engagement")
     return videos.groupBy("category_id").agg(
-        F.avg("engagement").alias("avg_engagement"), F.sum("views").alias("sum_views"))
+        F.avg("engagement").alias("avg_engagement"), F.try_sum("views").alias("sum_views"))
 
 
 def category_order() -> list[Column]:
@@ -111,7 +113,7 @@ def daily_feed(daily: DataFrame) -> DataFrame:
 def daily_totals(daily: DataFrame) -> DataFrame:
     """Views, likes and channel count per publish day over all channels."""
     return daily.groupBy("date").agg(
-        F.sum("daily_views").alias("total_views"), F.sum("daily_likes").alias("total_likes"),
+        F.try_sum("daily_views").alias("total_views"), F.try_sum("daily_likes").alias("total_likes"),
         F.count(F.lit(1)).alias("channels"))
 
 
@@ -122,7 +124,7 @@ def top_channels_by_country(videos: DataFrame, k: int = 10) -> DataFrame:
     sees one row per title of a market, never the raw records.
     """
     totals = videos.groupBy("country", "channel_title").agg(
-        F.sum("views").alias("total_views"), F.sum("likes").alias("total_likes"))
+        F.try_sum("views").alias("total_views"), F.try_sum("likes").alias("total_likes"))
     w = Window.partitionBy("country").orderBy(*leaderboard_order())
     return (totals.withColumn("rank", F.row_number().over(w).cast("int"))
             .where(F.col("rank") <= k)
@@ -132,7 +134,7 @@ def top_channels_by_country(videos: DataFrame, k: int = 10) -> DataFrame:
 def category_engagement_by_country(videos: DataFrame) -> DataFrame:
     """Mean engagement and total views per (country, category code)."""
     return videos.groupBy("country", "category_id").agg(
-        F.avg("engagement").alias("avg_engagement"), F.sum("views").alias("sum_views"))
+        F.avg("engagement").alias("avg_engagement"), F.try_sum("views").alias("sum_views"))
 
 
 def category_by_day(videos: DataFrame) -> DataFrame:
@@ -140,7 +142,7 @@ def category_by_day(videos: DataFrame) -> DataFrame:
     publish day; a missing code or day is a group of its own."""
     require(videos, ["category_id", "publish_time_ts", "engagement", "views"], "category_by_day")
     return videos.groupBy("category_id", utc_day("publish_time_ts").alias("date")).agg(
-        F.avg("engagement").alias("avg_engagement"), F.sum("views").alias("sum_views"))
+        F.avg("engagement").alias("avg_engagement"), F.try_sum("views").alias("sum_views"))
 
 
 def channel_growth(daily: DataFrame) -> DataFrame:

@@ -37,10 +37,15 @@ GRAM = 3
 _META = set("|*+?{}()[]^$")
 
 
+# An escaped character, a character class, or the sign for the end of the text.
+_END_OR_QUOTED = re.compile(r"\\.|\[\^?\]?(?:\\.|[^\]\\])*\]|\$", re.DOTALL)
+
+
 def compile_pattern(pattern: str):
-    """A compiled expression, or None when ``pattern`` is not a valid one."""
+    """A compiled expression, or None when ``pattern`` is not a valid one.
+    ``$`` is the end of the text, also where that ends with a line break."""
     try:
-        return re.compile(pattern)
+        return re.compile(_END_OR_QUOTED.sub(lambda m: r"\Z" if m[0] == "$" else m[0], pattern))
     except (re.error, RecursionError, OverflowError, ValueError):
         return None
 

@@ -31,7 +31,7 @@ def channel_reach(videos: DataFrame) -> DataFrame:
              .groupBy("channel_title", "video_id", "country")
              .agg(F.max("views").alias("_peak")))
     return peaks.groupBy("channel_title").agg(
-        F.count(F.lit(1)).alias("videos"), F.sum("_peak").alias("reach_views"))
+        F.count(F.lit(1)).alias("videos"), F.try_sum("_peak").alias("reach_views"))
 
 
 def channel_views_gained(videos: DataFrame) -> DataFrame:
@@ -46,7 +46,7 @@ def channel_views_gained(videos: DataFrame) -> DataFrame:
                 .groupBy("channel_title", "video_id", "trending_day").agg(F.max("views").alias("_views")))
     before = F.lag("_views").over(Window.partitionBy("channel_title", "video_id").orderBy("trending_day"))
     return readings.withColumn("_gain", F.col("_views") - before).groupBy("channel_title", "trending_day").agg(
-        F.count(F.lit(1)).alias("videos"), F.sum("_gain").alias("gained_views"))
+        F.count(F.lit(1)).alias("videos"), F.try_sum("_gain").alias("gained_views"))
 
 
 def market_spread(videos: DataFrame) -> DataFrame:
@@ -85,7 +85,7 @@ def tag_performance(videos: DataFrame) -> DataFrame:
                 .groupBy("tag", "is_video", "key").agg(F.max("views").alias("_peak")))
     return distinct.groupBy("tag").agg(
         F.count_if("is_video").alias("videos"), F.count_if(~F.col("is_video")).alias("channels"),
-        F.sum("_peak").alias("reach_views"))
+        F.try_sum("_peak").alias("reach_views"))
 
 
 def channel_directory(videos: DataFrame) -> DataFrame:
@@ -99,9 +99,9 @@ def channel_directory(videos: DataFrame) -> DataFrame:
     distinct = (videos.where("channel_title is not null")
                 .select(name_key("channel_title").alias("channel_key"), F.inline(parts)).where("value is not null")
                 .groupBy("channel_key", "is_title", "value")
-                .agg(F.count(F.lit(1)).alias("_rows"), F.sum("views").alias("_views"), F.sum("likes").alias("_likes")))
+                .agg(F.count(F.lit(1)).alias("_rows"), F.try_sum("views").alias("_views"), F.try_sum("likes").alias("_likes")))
     usual = F.min_by("value", F.when(F.col("is_title"), F.struct(-F.col("_rows"), F.col("value"))))
     return distinct.groupBy("channel_key").agg(
         usual.alias("channel_title"), F.count_if("is_title").alias("spellings"),
-        F.count_if(~F.col("is_title")).alias("videos"), F.sum("_views").alias("total_views"),
-        F.sum("_likes").alias("total_likes"))
+        F.count_if(~F.col("is_title")).alias("videos"), F.try_sum("_views").alias("total_views"),
+        F.try_sum("_likes").alias("total_likes"))

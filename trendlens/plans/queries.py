@@ -469,10 +469,11 @@ def ingest_csv_stream(spark: SparkSession, root: str) -> DataFrame:
     from trendlens.streaming.sources import stream_table
 
     table, checkpoint = _stream_dirs(spark, "ingest-stream")
+    delivered = read_table(spark, root, "trending_files")
+    columns = csv_exports.header_columns(delivered)
     ingest_stream(stream_table(spark, root, "trending_files"), table, checkpoint,
-                  report_path=f"{table}-cleaning-report")
-    schema = clean.clean_videos(csv_exports.parse_exports(
-        read_table(spark, root, "trending_files"), keep=())).schema
+                  report_path=f"{table}-cleaning-report", columns=columns)
+    schema = clean.clean_videos(csv_exports.parse_exports(delivered, columns, keep=())).schema
     return jobs.read_videos(spark, table, schema)
 
 

@@ -3,6 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# Storage partitions cannot tell empty text from NULL; this column does.
+EMPTY_COUNTRY = "_empty_country"
 
 
 def table_path(root: str, name: str) -> str:
@@ -30,8 +34,14 @@ def write_videos(videos: DataFrame, path: str) -> str:
     unpartitioned.  Rows are not shuffled by market first: a market holding a
     large share of the rows would otherwise land in a single task.
     """
-    writer = videos.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    if "country" in videos.columns:
-        writer = writer.partitionBy("country")
-    writer.parquet(path)
+    partitioned = "country" in videos.columns
+    writer = mark_empty_country(videos).write.mode("overwrite").option("partitionOverwriteMode", "static")
+    (writer.partitionBy("country") if partitioned else writer).parquet(path)
     return path
+
+
+def mark_empty_country(videos: DataFrame) -> DataFrame:
+    """Note where ``country`` is empty text, before it becomes a storage partition."""
+    if "country" not in videos.columns:
+        return videos
+    return videos.withColumn(EMPTY_COUNTRY, F.when(F.col("country") == "", True))
