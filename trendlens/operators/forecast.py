@@ -12,7 +12,7 @@ window never holds more than one channel's calendar.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 MIN_ROWS = 3
@@ -103,6 +103,16 @@ def predict_next(models: DataFrame) -> DataFrame:
         raw.alias("raw_prediction"), F.greatest(raw, F.lit(0.0)).alias("predicted_views"))
 
 
+def _steps(horizon: int) -> Column:
+    """The next ``horizon`` values of a fitted line, each from the one before."""
+    path = F.aggregate(
+        F.sequence(F.lit(1), F.lit(horizon)),
+        F.array(F.col("last_views").cast("double")),
+        lambda acc, _h: F.concat(
+            acc, F.array(F.col("intercept") + F.col("slope") * F.element_at(acc, -1))))
+    return F.slice(path, 2, horizon)
+
+
 def roll_forward(models: DataFrame, horizon: int = HORIZON) -> DataFrame:
     """Recursive forecast: p_h = intercept + slope * p_(h-1), p_0 = last_views.
 
@@ -110,13 +120,7 @@ def roll_forward(models: DataFrame, horizon: int = HORIZON) -> DataFrame:
     zero.  The recursion is folded per row with ``aggregate``, so no step
     needs a job of its own.
     """
-    path = F.aggregate(
-        F.sequence(F.lit(1), F.lit(horizon)),
-        F.array(F.col("last_views").cast("double")),
-        lambda acc, _h: F.concat(
-            acc, F.array(F.col("intercept") + F.col("slope") * F.element_at(acc, -1))))
-    steps = F.slice(path, 2, horizon)
-    return (models.select("channel_title", "last_date", F.posexplode(steps).alias("_i", "_p"))
+    return (models.select("channel_title", "last_date", F.posexplode(_steps(horizon)).alias("_i", "_p"))
             .select("channel_title",
                     (F.col("_i") + 1).cast("int").alias("step"),
                     F.date_add("last_date", F.col("_i") + 1).alias("date"),
@@ -137,6 +141,16 @@ def forecast(daily: DataFrame, horizon: int = HORIZON, min_rows: int = MIN_ROWS,
     return roll_forward(models, horizon).select("channel_title", "date", "predicted_views")
 
 
+def _split(pairs: DataFrame, holdout: int) -> DataFrame:
+    """``pairs`` with their position in the channel (from 1), its number of
+    pairs and of test pairs, and whether the pair is for testing."""
+    w = Window.partitionBy("channel_title").orderBy("date")
+    n = F.count(F.lit(1)).over(Window.partitionBy("channel_title"))
+    return pairs.withColumn("_pos", F.row_number().over(w)).withColumn("_n", n).withColumn(
+        "_n_test", F.least(F.lit(holdout), F.col("_n") - 1)).withColumn(
+        "_is_test", F.col("_pos") > F.col("_n") - F.col("_n_test"))
+
+
 def backtest(daily: DataFrame, holdout: int = 7, min_rows: int = MIN_ROWS) -> DataFrame:
     """Hold out each channel's latest ``min(holdout, n - 1)`` pairs, fit on the
     rest, roll forward and score the recursion against them (MAE, RMSE).
@@ -144,13 +158,7 @@ def backtest(daily: DataFrame, holdout: int = 7, min_rows: int = MIN_ROWS) -> Da
     Positions come from one window over the channel's pairs (bounded by its
     publish days); the fit is the same grouped regression as ``fit_models``.
     """
-    pairs = training_pairs(daily, min_rows)
-    w = Window.partitionBy("channel_title").orderBy("date")
-    n = F.count(F.lit(1)).over(Window.partitionBy("channel_title"))
-    pos = pairs.withColumn("_pos", F.row_number().over(w)).withColumn("_n", n)
-    pos = pos.where(F.col("_n") >= 2).withColumn(
-        "_n_test", F.least(F.lit(holdout), F.col("_n") - 1))
-    pos = pos.withColumn("_is_test", F.col("_pos") > F.col("_n") - F.col("_n_test"))
+    pos = _split(training_pairs(daily, min_rows), holdout).where(F.col("_n") >= 2)
     train = pos.where(~F.col("_is_test"))
     test = pos.where(F.col("_is_test")).select(
         "channel_title", (F.col("_pos") - (F.col("_n") - F.col("_n_test"))).alias("step"),
@@ -169,6 +177,61 @@ def backtest(daily: DataFrame, holdout: int = 7, min_rows: int = MIN_ROWS) -> Da
         F.sqrt(F.avg(err * err)).alias("rmse"))
 
 
+def _predictions(fitted: DataFrame, horizon: int) -> DataFrame:
+    """Per channel, what each model says of the next ``horizon`` values, as
+    three arrays: last, mean and line."""
+    return fitted.select("channel_title", "last_date", *(
+        F.transform(values, lambda value: F.greatest(value, F.lit(0.0))).alias(name) for name, values in {
+            "last": F.array_repeat(F.col("last_views").cast("double"), horizon),
+            "mean": F.array_repeat(F.col("mean_views"), horizon), "line": _steps(horizon)}.items()))
+
+
+def _fit_all(pairs: DataFrame, recent: int) -> DataFrame:
+    """:func:`fit_models` with the mean views of each channel's newest pairs."""
+    newest = F.slice(F.sort_array(F.collect_list(F.struct("date", "daily_views")), asc=False), 1, recent)
+    means = pairs.groupBy("channel_title").agg(newest.alias("_newest")).select(
+        "channel_title", (F.aggregate("_newest.daily_views", F.lit(0.0), lambda total, views: total + views)
+                          / F.size("_newest")).alias("mean_views"))
+    return fit_models(pairs).join(means, "channel_title")
+
+
+def best_model(pairs: DataFrame, horizon: int = HORIZON, holdout: int = 7) -> DataFrame:
+    """Forecast each channel with the model that would have forecast its latest
+    pairs best.
+
+    'last' repeats the newest views, 'mean' the mean of the newest 7 pairs, and
+    'line' is the fitted line.  Each is tested on the channel's last
+    ``min(holdout, n - 1)`` pairs, predicted from the others; of models within
+    a relative 1e-9 of the least mean absolute error, the first named wins.  A
+    channel with one pair takes 'last', with a null error.
+
+    ``pairs`` are read several times and should be stored.  All channels are
+    tested and forecast in one plan; a channel's pairs are bounded by its
+    publish days.
+    """
+    split = _split(pairs, holdout)
+    own = ["channel_title", "date", "prev_day_views", "daily_views"]
+    tested = _predictions(_fit_all(split.where(~F.col("_is_test")).select(own), 7), holdout).drop("last_date")
+    actual = split.where("_is_test").groupBy("channel_title").agg(
+        F.sort_array(F.collect_list(F.struct("_pos", "daily_views"))).alias("_actual"))
+
+    def error(name: str) -> Column:
+        apart = F.zip_with("_actual.daily_views", F.slice(name, 1, F.size("_actual")), lambda a, b: F.abs(a - b))
+        return F.struct(F.lit(name).alias("model"), (F.aggregate(apart, F.lit(0.0), lambda total, value: total + value)
+                                                     / F.size("_actual")).alias("mae"))
+
+    errors = F.array(error("last"), error("mean"), error("line"))
+    least = F.array_min("_errors.mae")
+    chosen = tested.join(actual, "channel_title").select("channel_title", errors.alias("_errors")).select(
+        "channel_title", F.filter("_errors", lambda e: e["mae"] <= least * (1 + 1e-9))[0].alias("_best"))
+    found = _predictions(_fit_all(pairs, 7), horizon).join(chosen, "channel_title", "left")
+    model = F.coalesce("_best.model", F.lit("last"))
+    values = F.when(model == "line", F.col("line")).when(model == "mean", F.col("mean")).otherwise(F.col("last"))
+    return found.select("channel_title", "last_date", model.alias("model"), F.col("_best.mae").alias("mae"),
+                        F.posexplode(values).alias("_i", "predicted_views")).select(
+        "channel_title", F.date_add("last_date", F.col("_i") + 1).alias("date"), "model", "mae", "predicted_views")
+
+
 def saved_forecast_error(saved: DataFrame, daily: DataFrame) -> DataFrame:
     """Per stored title: days compared, mean absolute error and bias of its
     stored predictions against the views later observed on those days."""

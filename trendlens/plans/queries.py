@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlens.operators import approx, clean, forecast, lookup, metrics, reports, videos
+from trendlens.operators import approx, clean, forecast, growth, lookup, metrics, reports, videos
 from trendlens.plans import forecast_store, jobs, serving
 from trendlens.session import materialize, work_dir
 from trendlens.sources import csv_exports, json_records
@@ -270,6 +270,20 @@ def forecast_backtest(spark: SparkSession, root: str) -> DataFrame:
     return forecast.backtest(_daily(spark, root))
 
 
+def forecast_best_model(spark: SparkSession, root: str) -> DataFrame:
+    """Seven days per title from the model that would have forecast its latest days best."""
+    return forecast.best_model(materialize(forecast.training_pairs(_daily(spark, root))))
+
+
+def video_views_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Each trending video's count one day ahead, over the last 28 days, from a
+    model that learnt from all earlier ones and is stored for later runs."""
+    examples = materialize(growth.growth_examples(growth.readings(_videos(spark, root))))
+    test_day, folder = growth.first_test_day(examples), work_dir(spark, "models")
+    write_table(growth.learn_growth(examples.where(F.col("date") < F.lit(test_day))), folder, "growth")
+    return growth.predict_growth(examples.where(F.col("date") >= F.lit(test_day)), read_table(spark, folder, "growth"))
+
+
 def saved_forecast_error(spark: SparkSession, root: str) -> DataFrame:
     """Per stored title: days compared, MAE and bias of its stored predictions."""
     return forecast.saved_forecast_error(_saved(spark, root), _daily(spark, root))
