@@ -6,19 +6,21 @@ import pytest
 from pyspark.sql import functions as F
 
 from trendlens.functions.text import name_key, percent_decode
-from trendlens.operators.pattern_join import compile_pattern, pattern_join, required_literal
+from trendlens.operators.pattern_join import compile_pattern, pattern_join, required_texts
 from trendlens.plans import queries
 
 from .conftest import data_dir
 
 
-@pytest.mark.parametrize("pattern,literal", [
-    ("news", "news"), ("vel. news", " news"), ("a.b", None), (r"a\.bcd", "a.bcd"), ("nel 1.9", "nel 1"),
-    ("(", None), ("a|bcd", None), ("kitchen$", None), (r"\d{3}", None), ("ab", None), ("", None),
-    ("x" * 2 + ".yyyy", "yyyy"), (r"c\+\+ dev", "c++ dev"),
+@pytest.mark.parametrize("pattern,texts", [
+    ("news", ["news"]), ("vel. news", [" news"]), ("a.b", None), (r"a\.bcd", ["a.bcd"]), ("nel 1.9", ["nel 1"]),
+    ("(", None), ("a|bcd", None), ("kitchen$", ["kitchen"]), (r"\d{3}", None), ("ab", None), ("", None),
+    ("x" * 2 + ".yyyy", ["yyyy"]), (r"c\+\+ dev", ["c++ dev"]), ("^daily (news|mix)$", ["daily "]),
+    ("(news|mixes)[0-9]*", ["mixes", "news"]), ("live [hu]d", ["live hd", "live ud"]), ("(?i)news", None),
+    ("(abc)?de", None), ("(abc)+d*", ["abc"]), ("[a-z]{5}", None), ("(?!abc)x", None),
 ])
-def test_required_literal(pattern, literal):
-    assert required_literal(pattern) == literal
+def test_required_texts(pattern, texts):
+    assert required_texts(pattern) == texts
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
@@ -30,7 +32,7 @@ def test_pairs_equal_brute_force(spark, folder, mode, top_k):
               .withColumn("_text", F.lower("channel_title")))
     reqs = spark.read.parquet(f"{root}/api_requests.parquet").where(F.col("arg").isNotNull())
     pats = reqs.select(name_key(percent_decode("arg")).alias("pattern"))
-    extra = spark.createDataFrame([("zzzqqq",), ("a.b",), ("new",), ("s n",)], "pattern string")
+    extra = spark.createDataFrame([("zzzqqq",), ("a.b",), ("new",), ("s n",), ("^the |mix$|new[sz]",), ("(live|play).*s$",)], "pattern string")
     pats = pats.unionByName(extra)
     got = sorted(tuple(r) for r in pattern_join(pats, titles, mode, top_k).collect())
     texts = sorted(tuple(r) for r in titles.collect())

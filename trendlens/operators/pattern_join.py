@@ -13,28 +13,30 @@ pattern and cell; an invalid expression matches nothing.  With ``top_k`` a
 cell emits only each pattern's first ``top_k`` matches in code-point order,
 and the final per-pattern top-k reads at most ``top_k * T`` candidates.
 
-Patterns whose every match must contain a known literal (plain text, or text
-with '.' wildcards) don't go through the grid: they are equi-joined on their
-rarest character 3-gram to an n-gram index of the titles, and only those
-candidate pairs are tested.  Both ways are exact.
+Patterns of which every match must contain one of a few known texts (plain
+text, anchored or optional parts, small character classes, alternatives) don't
+go through the grid: each of these texts is equi-joined on its rarest character
+3-gram to an n-gram index of the titles, and only those candidate pairs are
+tested.  Both ways are exact.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from re import _constants as ops, _parser
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StringType
+from pyspark.sql.types import ArrayType, BooleanType, StringType
 
 from trendlens.session import materialize
 
 TITLE_BLOCK = 4096
 PATTERN_BLOCK = 256
 GRAM = 3
-_META = set("|*+?{}()[]^$")
+MOST_TEXTS = 16     # alternatives that are looked up for one pattern
 
 
 # An escaped character, a character class, or the sign for the end of the text.
@@ -50,41 +52,48 @@ def compile_pattern(pattern: str):
         return None
 
 
-def required_literal(pattern: str | None, mode: str = "regex") -> str | None:
-    """The longest text every match of ``pattern`` must contain, when that
-    can be told simply: the pattern is plain characters, escaped punctuation
-    and '.' wildcards only (no alternation, groups, classes, anchors or
-    quantifiers), so each run between wildcards is required.  None when the
-    pattern is more complex or the longest run is shorter than an n-gram."""
+def required_texts(pattern: str | None, mode: str = "regex") -> list[str] | None:
+    """Texts of which every match of ``pattern`` contains at least one, each as
+    long as an n-gram; None when there are none or too many to tell."""
     if pattern is None:
         return None
     if mode == "literal":
-        return pattern if len(pattern) >= GRAM else None
-    runs, cur, i = [], [], 0
-    while i < len(pattern):
-        c = pattern[i]
-        if c == "\\":
-            if i + 1 < len(pattern) and not pattern[i + 1].isalnum() and pattern[i + 1] != "_":
-                cur.append(pattern[i + 1])
-                i += 2
-                continue
-            return None
-        if c in _META:
-            return None
-        if c == ".":
-            runs.append("".join(cur))
-            cur = []
-        else:
-            cur.append(c)
-        i += 1
-    runs.append("".join(cur))
-    best = max(runs, key=len)
-    return best if len(best) >= GRAM else None
-
-
-@F.pandas_udf(StringType())
-def _required_regex_literal(patterns: pd.Series) -> pd.Series:
-    return patterns.map(lambda p: required_literal(p, "regex"))
+        return [pattern] if len(pattern) >= GRAM else None
+    compiled = compile_pattern(pattern)
+    if compiled is None or compiled.flags & (re.IGNORECASE | re.VERBOSE):
+        return None
+    found = _required(_parser.parse(compiled.pattern))
+    return sorted(found) if found and min(map(len, found)) >= GRAM else None
+
+
+def _required(parsed) -> set[str]:
+    """The best alternatives for a parsed expression; {""} when it requires
+    nothing.  All of its parts must match, so any one part's will do."""
+    parts, run = [], {""}       # `run`: what the text may be since the last unknown
+    for kind, value in parsed:
+        if kind is ops.LITERAL:
+            run = {text + chr(value) for text in run}
+            continue
+        if kind is ops.AT:      # has no width
+            continue
+        if kind is ops.IN and all(k is ops.LITERAL for k, _ in value) and len(run) * len(value) <= MOST_TEXTS:
+            run = {text + chr(letter) for text in run for _, letter in value}
+            continue
+        parts.append(run)
+        run = {""}
+        if kind is ops.SUBPATTERN and not value[1]:
+            parts.append(_required(value[3]))
+        elif kind is ops.BRANCH:
+            parts.append(set().union(*map(_required, value[1])))
+        elif kind in (ops.MAX_REPEAT, ops.MIN_REPEAT, ops.POSSESSIVE_REPEAT) and value[0]:
+            parts.append(_required(value[2]))
+    return max((part for part in [*parts, run] if len(part) <= MOST_TEXTS), default={""},
+               key=lambda part: (min(map(len, part)), -len(part)))
+
+
+@F.pandas_udf(ArrayType(StringType()))
+def _required_texts(patterns: pd.Series) -> pd.Series:
+    return patterns.map(required_texts)
 
 
 @F.pandas_udf(BooleanType())
@@ -108,19 +117,21 @@ def _grams(text):
 
 
 def _index_join(pats: DataFrame, texts: DataFrame, mode: str, top_k: int | None) -> DataFrame:
-    """Exact matches for patterns with a required literal (column
-    ``_literal``): each pattern is joined, on its rarest n-gram, to the
-    titles containing that n-gram, and only those candidates are tested.
-    A literal with an n-gram no title has matches nothing."""
+    """Exact matches for patterns with required texts (column ``_required``):
+    each text is joined, on its rarest n-gram, to the titles containing that
+    n-gram, and only those candidates are tested.  A text with an n-gram no
+    title has leads to none."""
     index = texts.select("channel_title", "_text", F.explode(_grams(F.col("_text"))).alias("_gram"))
     freq = index.groupBy("_gram").agg(F.count(F.lit(1)).alias("_freq"))
-    wanted = pats.select("pattern", F.explode(_grams(F.col("_literal"))).alias("_gram"))
+    wanted = pats.select("pattern", F.explode("_required").alias("_part")).select(
+        "pattern", "_part", F.explode(_grams(F.col("_part"))).alias("_gram"))
     chosen = (wanted.join(freq, "_gram", "left")
-              .groupBy("pattern")
+              .groupBy("pattern", "_part")
               .agg(F.min_by("_gram", "_freq").alias("_gram"),
                    F.count_if(F.col("_freq").isNull()).alias("_missing"))
-              .where(F.col("_missing") == 0).select("pattern", "_gram"))
-    candidates = chosen.join(index, "_gram").select("pattern", "channel_title", "_text")
+              .where(F.col("_missing") == 0).select("pattern", "_gram").distinct())
+    # A title that holds several of a pattern's texts is one candidate.
+    candidates = chosen.join(index, "_gram").select("pattern", "channel_title", "_text").distinct()
     if mode == "literal":
         hit = F.col("_text").contains(F.col("pattern"))
     else:
@@ -188,11 +199,11 @@ def pattern_join(patterns: DataFrame, titles: DataFrame, mode: str = "regex",
     # folder): they are counted to size the grid and then read again by it.
     pats = patterns.select("pattern").where(F.col("pattern").isNotNull()).distinct()
     texts = materialize(titles.select("channel_title", "_text").distinct())
-    literal = (F.when(F.length("pattern") >= GRAM, F.col("pattern")) if mode == "literal"
-               else _required_regex_literal(F.col("pattern")))
-    split = materialize(pats.withColumn("_literal", literal))
-    by_index = _index_join(split.where(F.col("_literal").isNotNull()), texts, mode, top_k)
-    rest = split.where(F.col("_literal").isNull()).select("pattern")
+    required = (F.when(F.length("pattern") >= GRAM, F.array("pattern")) if mode == "literal"
+                else _required_texts(F.col("pattern")))
+    split = materialize(pats.withColumn("_required", required))
+    by_index = _index_join(split.where(F.col("_required").isNotNull()), texts, mode, top_k)
+    rest = split.where(F.col("_required").isNull()).select("pattern")
     return by_index.unionByName(_grid(rest, texts, mode, top_k))
 
 
