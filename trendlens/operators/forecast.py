@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 MIN_ROWS = 3
 HORIZON = 7
+MOST_POOLED = 20    # days of its own at which a channel counts as much as all others, at most
 
 
 def channel_series(daily: DataFrame, title: str) -> DataFrame:
@@ -232,6 +233,45 @@ def best_model(pairs: DataFrame, horizon: int = HORIZON, holdout: int = 7) -> Da
         "channel_title", F.date_add("last_date", F.col("_i") + 1).alias("date"), "model", "mae", "predicted_views")
 
 
+def pooled(pairs: DataFrame, horizon: int = HORIZON, holdout: int = 7) -> DataFrame:
+    """Forecast each channel from its own days and from all channels together.
+
+    A channel's forecast is its usual level, the mean logarithm of its daily
+    views, pulled towards that of all channels.  The pull follows from the data:
+    the more days of one channel differ compared to whole channels, and the
+    fewer days a channel has, the stronger it is.  Forecasts thus stay between
+    the channel's views and the common level, however few its days.
+
+    Returns (channel_title, date, actual_views, predicted_views): each
+    channel's last ``min(holdout, n - 1)`` pairs as forecast from all channels'
+    earlier ones, and the ``horizon`` days after its newest pair, forecast from
+    all pairs.  ``pairs`` are read several times and should be stored.
+    """
+    split = _split(pairs, holdout)
+    tested = split.where("_is_test").join(_levels(split.where(~F.col("_is_test"))), "channel_title")
+    days = F.explode(F.sequence(F.lit(1), F.lit(horizon)))
+    future = _levels(pairs).select("channel_title", "last_date", "_level", days.alias("_day"))
+    return tested.select("channel_title", "date", F.col("daily_views").alias("actual_views"),
+                         F.col("_level").alias("predicted_views")).union(
+        future.select("channel_title", F.date_add("last_date", F.col("_day")), F.lit(None).cast("bigint"), "_level"))
+
+
+def _levels(pairs: DataFrame) -> DataFrame:
+    """(channel_title, last_date, _level): the views to expect of each channel."""
+    size = F.log1p(F.greatest(F.col("daily_views"), F.lit(0)).cast("double"))
+    channels = pairs.groupBy("channel_title").agg(
+        F.count("*").alias("_days"), F.avg(size).alias("_mean"), F.var_pop(size).alias("_spread"),
+        F.max("date").alias("last_date"))
+    # Variance of days within channels, and of the channels themselves.
+    within = F.sum(F.col("_spread") * F.col("_days")) / F.greatest(F.sum(F.col("_days") - 1), F.lit(1))
+    common, apart, inside, per_channel = channels.agg(
+        F.avg("_mean"), F.var_pop("_mean"), within, F.avg(1 / F.col("_days"))).first()
+    own = max(apart - inside * per_channel, inside / MOST_POOLED) if inside else 1.0
+    weight = F.col("_days") / (F.col("_days") + F.lit((inside or 0.0) / own))
+    return channels.select("channel_title", "last_date", F.expm1(
+        weight * F.col("_mean") + (1 - weight) * F.lit(common)).alias("_level"))
+
+
 def saved_forecast_error(saved: DataFrame, daily: DataFrame) -> DataFrame:
     """Per stored title: days compared, mean absolute error and bias of its
     stored predictions against the views later observed on those days."""

@@ -34,19 +34,32 @@ def channel_reach(videos: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("videos"), F.try_sum("_peak").alias("reach_views"))
 
 
+def channel_readings(videos: DataFrame) -> DataFrame:
+    """(channel_title, video_id, trending_day, views): each video's highest
+    count of the day over all markets."""
+    return (videos.withColumn("trending_day", trending_day("trending_date"))
+            .where("channel_title is not null and views is not null and trending_day is not null")
+            .groupBy("channel_title", "video_id", "trending_day").agg(F.max("views").alias("views")))
+
+
+def reading_gains(readings: DataFrame) -> DataFrame:
+    """Each reading's views gained since the video's previous one (NULL for the
+    first)."""
+    before = F.lag("views").over(Window.partitionBy("channel_title", "video_id").orderBy("trending_day"))
+    return readings.select("channel_title", "video_id", "trending_day", (F.col("views") - before).alias("gain"))
+
+
+def gained_by_day(gains: DataFrame) -> DataFrame:
+    """Per channel and trending day: videos read that day and views gained."""
+    return gains.groupBy("channel_title", "trending_day").agg(
+        F.count(F.lit(1)).alias("videos"), F.try_sum("gain").alias("gained_views"))
+
+
 def channel_views_gained(videos: DataFrame) -> DataFrame:
     """Per channel and trending day: videos read that day, and the views they
-    gained since their previous reading.
-
-    A reading is a video's highest count of the day over all markets.  First
-    readings gain nothing; a day with only those has a NULL gain.
-    """
-    readings = (videos.withColumn("trending_day", trending_day("trending_date"))
-                .where("channel_title is not null and views is not null and trending_day is not null")
-                .groupBy("channel_title", "video_id", "trending_day").agg(F.max("views").alias("_views")))
-    before = F.lag("_views").over(Window.partitionBy("channel_title", "video_id").orderBy("trending_day"))
-    return readings.withColumn("_gain", F.col("_views") - before).groupBy("channel_title", "trending_day").agg(
-        F.count(F.lit(1)).alias("videos"), F.try_sum("_gain").alias("gained_views"))
+    gained since their previous reading.  A day with only first readings has a
+    NULL gain."""
+    return gained_by_day(reading_gains(channel_readings(videos)))
 
 
 def market_spread(videos: DataFrame) -> DataFrame:

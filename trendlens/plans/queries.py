@@ -8,11 +8,13 @@ to a fresh folder under the cluster's shared checkpoint folder.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlens.operators import approx, clean, forecast, growth, lookup, metrics, reports, videos
-from trendlens.plans import forecast_store, jobs, serving
+from trendlens.plans import forecast_store, incremental, jobs, serving
 from trendlens.session import materialize, work_dir
 from trendlens.sources import csv_exports, json_records
 from trendlens.sources.tables import read_table, table_path, write_table, write_videos
@@ -162,6 +164,11 @@ def channel_directory(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, folder, "channels")
 
 
+def chart_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Per title, at most 30 daily rows that keep the shape of its line."""
+    return reports.chart_feed(_daily(spark, root))
+
+
 def channel_growth(spark: SparkSession, root: str) -> DataFrame:
     """Per channel: the change of daily views from row to row and its 7-day mean."""
     return metrics.channel_growth(_daily(spark, root))
@@ -284,6 +291,11 @@ def video_views_forecast(spark: SparkSession, root: str) -> DataFrame:
     return growth.predict_growth(examples.where(F.col("date") >= F.lit(test_day)), read_table(spark, folder, "growth"))
 
 
+def forecast_pooled(spark: SparkSession, root: str) -> DataFrame:
+    """Steady forecasts per title, learnt from all titles together, with those of its latest days to compare."""
+    return forecast.pooled(materialize(forecast.training_pairs(_daily(spark, root))))
+
+
 def saved_forecast_error(spark: SparkSession, root: str) -> DataFrame:
     """Per stored title: days compared, MAE and bias of its stored predictions."""
     return forecast.saved_forecast_error(_saved(spark, root), _daily(spark, root))
@@ -369,6 +381,16 @@ def search_literal(spark: SparkSession, root: str) -> DataFrame:
     return serving.answer_search(_requests(spark, root), _daily(spark, root), mode="literal")
 
 
+def ranked_search(spark: SparkSession, root: str) -> DataFrame:
+    """Answer every logged search with its 20 most relevant channels, rare words weighing more."""
+    return serving.answer_ranked_search(_requests(spark, root), materialize(videos.channel_directory(_videos(spark, root))))
+
+
+def suggest_channel_names(spark: SparkSession, root: str) -> DataFrame:
+    """Per requested name that no channel bears, the channels at most two typing errors away."""
+    return serving.suggested_names(_requests(spark, root), materialize(videos.channel_directory(_videos(spark, root))))
+
+
 def serve_leaderboard_requests(spark: SparkSession, root: str) -> DataFrame:
     """Answer every logged top-channels request from the top-50 leaderboard."""
     return serving.answer_leaderboard(_requests(spark, root), metrics.top_channels(_videos(spark, root)))
@@ -418,6 +440,15 @@ def full_refresh(spark: SparkSession, root: str) -> DataFrame:
     return jobs.full_refresh(read_table(spark, root, "trending_files"), work_dir(spark, "refresh"))
 
 
+def incremental_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Ingest the delivered files month by month, each run only its own; report the tables after each run."""
+    files, out = read_table(spark, root, "trending_files"), work_dir(spark, "incremental")
+    month = F.date_format("landed_at", "yyyy-MM")
+    months = [row[0] for row in files.select(month).distinct().orderBy(month).collect()]
+    return reduce(DataFrame.union, [incremental.refresh(files.where(month == name), out, name) for name in months],
+                  spark.createDataFrame([], incremental.REPORT))
+
+
 def parquet_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     """Store the cleaned videos and read them back."""
     videos = _videos(spark, root)
@@ -534,6 +565,18 @@ def category_engagement_stream(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(table)
 
 
+def channel_views_gained_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Views gained per title and trending day, corrected as records stream in; the stored table."""
+    from trendlens.sources import keyed_store
+    from trendlens.streaming.aggregates import channel_views_gained_stream as run
+    from trendlens.streaming.sources import stream_table
+
+    table, checkpoint = _stream_dirs(spark, "gained-stream")
+    run(stream_table(spark, root, "trending_raw"), table, checkpoint)
+    return keyed_store.read(spark, f"{table}/gained", videos.channel_views_gained(_videos(spark, root)).schema,
+                            ["channel_title", "trending_day"])
+
+
 def trending_day_counts_watermarked(spark: SparkSession, root: str) -> DataFrame:
     """Records per market and trending day from a stream, finalised two days late."""
     from trendlens.streaming.aggregates import trending_day_counts

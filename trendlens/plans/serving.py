@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendlens.functions.text import name_key, percent_decode, request_name
-from trendlens.operators import lookup
+from trendlens.operators import lookup, relevance
 from trendlens.operators.metrics import LEADERBOARD_SIZE, leaderboard_order
 
 DEFAULT_LIMIT = 20
@@ -59,6 +59,20 @@ def answer_search(requests: DataFrame, daily: DataFrame, mode: str = "regex",
     return reqs.join(found, "q").select("request_id", "channel_title")
 
 
+def answer_ranked_search(requests: DataFrame, directory: DataFrame) -> DataFrame:
+    """Per search request, its most relevant channels."""
+    reqs = requests_of(requests, "search").withColumn("q", lookup.search_key(F.col("arg")))
+    found = relevance.ranked_search(reqs.select("q"), directory)
+    return reqs.join(found, "q").select("request_id", "rank", "channel_title", "score")
+
+
+def suggested_names(requests: DataFrame, directory: DataFrame) -> DataFrame:
+    """Channels that may be meant by the names in history and forecast requests."""
+    names = requests.where(F.col("endpoint").isin("history", "forecast") & F.col("arg").isNotNull()).select(
+        name_key(percent_decode("arg")).alias("name"))
+    return relevance.suggest_channels(names, directory)
+
+
 def answer_leaderboard(requests: DataFrame, top: DataFrame) -> DataFrame:
     """Per top-channels request, ranks 1..min(limit, 50) of the leaderboard.
 

@@ -9,6 +9,9 @@ saved, whatever the table holds.  One writer at a time is assumed.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -28,11 +31,23 @@ def create(rows: DataFrame, path: str) -> str:
     return path
 
 
-def read(spark: SparkSession, path: str, schema: StructType, keys: list[str]) -> DataFrame:
-    """All stored rows: of each key, those of its newest save."""
+def read(spark: SparkSession, path: str, schema: StructType, keys: list[str], before: int | None = None,
+         only: DataFrame | None = None) -> DataFrame:
+    """All stored rows: of each key, those of its newest save.
+
+    ``before`` leaves out that save and later ones.  ``only`` keeps the keys
+    that it has, as far as it has their columns; all other rows are dropped
+    before the newest saves are looked for.
+    """
+    rows = _saves(spark, path, schema)
+    if before is not None:
+        rows = rows.where(F.col("save") < before)
+    if only is not None:
+        shared = [key for key in keys if key in only.columns]
+        wanted = only.select(*(F.col(key).alias(f"_{key}") for key in shared)).distinct()
+        rows = rows.join(wanted, reduce(and_, (F.col(key).eqNullSafe(F.col(f"_{key}")) for key in shared)), "left_semi")
     newest = F.max("save").over(Window.partitionBy(*keys))
-    return _saves(spark, path, schema).withColumn("_newest", newest).where(
-        F.col("save") == F.col("_newest")).select(*schema.names)
+    return rows.withColumn("_newest", newest).where(F.col("save") == F.col("_newest")).select(*schema.names)
 
 
 def replace_keys(new_rows: DataFrame, path: str, save: int | None = None) -> None:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from trendlens.functions.parsing import utc_day
 from trendlens.operators.clean import clean_videos
 from trendlens.operators.metrics import leaderboard_order, LEADERBOARD_SIZE
+from trendlens.operators.videos import channel_readings, gained_by_day, reading_gains
 from trendlens.sources import keyed_store
 from trendlens.streaming.sources import run_until_caught_up
 
@@ -35,7 +36,7 @@ def channel_totals_stream(raw_stream: DataFrame, totals_path: str, checkpoint: s
     (ranked over the full stored totals, so a title that re-enters the top
     is ranked by its whole total)."""
     totals = clean_videos(raw_stream).groupBy("channel_title").agg(
-        F.sum("views").alias("total_views"), F.sum("likes").alias("total_likes"))
+        F.try_sum("views").alias("total_views"), F.try_sum("likes").alias("total_likes"))
     upsert = _upsert_into(totals_path)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
@@ -53,7 +54,7 @@ def daily_views_stream(raw_stream: DataFrame, daily_path: str, checkpoint: str)
     ``daily_path``, merging each batch by (channel_title, date)."""
     daily = (clean_videos(raw_stream).withColumn("date", utc_day("publish_time_ts"))
              .groupBy("channel_title", "date")
-             .agg(F.sum("views").alias("daily_views"), F.sum("likes").alias("daily_likes")))
+             .agg(F.try_sum("views").alias("daily_views"), F.try_sum("likes").alias("daily_likes")))
     writer = daily.writeStream.outputMode("update").foreachBatch(
         _upsert_into(daily_path))
     run_until_caught_up(writer, checkpoint)
@@ -64,7 +65,7 @@ def category_engagement_stream(raw_stream: DataFrame, table_path: str, checkpoin
     current, replacing it after each batch.  Categories are a small fixed
     code list, so complete mode re-emits all of them cheaply."""
     cats = clean_videos(raw_stream).groupBy("category_id").agg(
-        F.avg("engagement").alias("avg_engagement"), F.sum("views").alias("sum_views"))
+        F.avg("engagement").alias("avg_engagement"), F.try_sum("views").alias("sum_views"))
 
     def replace(batch: DataFrame, _batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(table_path)
@@ -88,3 +89,30 @@ def trending_day_counts(raw_stream: DataFrame, out_path: str, checkpoint: str,
             .select("country", "trending_day", "records"))
     writer = days.writeStream.outputMode("append").format("parquet").option("path", out_path)
     run_until_caught_up(writer, checkpoint)
+
+
+def channel_views_gained_stream(raw_stream: DataFrame, root: str, checkpoint: str) -> None:
+    """Keep the views that channels' videos gain per trending day current at
+    ``root``/gained, a keyed store of (channel_title, trending_day).
+
+    A video's reading of a day is its highest count; the stream's state holds
+    all of them, so a repeated record changes nothing and a late one raises,
+    adds or splits a gain.  Each batch stores the readings that it changed,
+    works out the gains of just these videos again, and sums up the days on
+    which one of them has a reading.  All three are keyed stores saved under the
+    batch's number, so a batch that runs twice gives the same rows.
+    """
+    readings = channel_readings(clean_videos(raw_stream))
+    video, table = ["channel_title", "video_id", "trending_day"], ["channel_title", "trending_day"]
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        keyed_store.replace_keys(batch, f"{root}/readings", batch_id)
+        changed = spark.read.parquet(f"{root}/readings/save={batch_id}")
+        known = keyed_store.read(spark, f"{root}/readings", batch.schema, video, only=changed.drop("trending_day"))
+        keyed_store.replace_keys(reading_gains(known), f"{root}/gains", batch_id)
+        gains = spark.read.parquet(f"{root}/gains/save={batch_id}")
+        days = keyed_store.read(spark, f"{root}/gains", gains.schema, video, only=gains.drop("video_id"))
+        keyed_store.replace_keys(gained_by_day(days), f"{root}/gained", batch_id)
+
+    run_until_caught_up(readings.writeStream.outputMode("update").foreachBatch(apply), checkpoint)
