@@ -34,15 +34,29 @@ def test_one_of_identical_rows_stays(spark):
     assert len(kept) == 1 and kept[0]["group_size"] == 5
 
 
-def test_links_are_all_close_pairs(spark):
+def test_groups_are_all_that_close_pairs_join(spark):
     rng = np.random.default_rng(3)
     base = rng.integers(0, 1 << 63, 40)
     prints = {int(b) ^ sum(1 << int(i) for i in rng.choice(63, rng.integers(0, 7), replace=False))
               for b in base for _ in range(12)} | {0, -1, -(1 << 63)}
     nodes = list(enumerate(sorted(prints)))
-    got = {tuple(r) for r in simhash.links(spark.createDataFrame(nodes, "node bigint, fingerprint bigint")).collect()}
-    want = {(i, j) for i, a in nodes for j, b in nodes if i < j and ((a ^ b) & (1 << 64) - 1).bit_count() <= 4}
-    assert len(want) > 100 and got == want
+    rows = spark.createDataFrame(nodes, "node bigint, fingerprint bigint")
+    close = {(i, j) for i, a in nodes for j, b in nodes if i < j and ((a ^ b) & (1 << 64) - 1).bit_count() <= 4}
+    got = {tuple(r) for r in simhash.links(rows.withColumn("group", rows.node)).collect()}
+    assert len(close) > 100 and got == close
+    want = dict(zip(range(len(nodes)), range(len(nodes))))
+    for _ in nodes:
+        for i, j in close:
+            want[i] = want[j] = min(want[i], want[j])
+    assert {r["node"]: r["group"] for r in simhash.groups_of(rows).collect()} == want
+
+
+def test_links_grow_with_the_prints_and_not_with_their_pairs(spark):
+    """600 prints, each two bits or fewer from one of them: all of 180,000 pairs are close."""
+    prints = sorted({sum(1 << b for b in {i, j}) for i in range(36) for j in range(i, 36)})[:600]
+    rows = spark.createDataFrame(list(enumerate(prints)), "node bigint, fingerprint bigint")
+    assert simhash.hub_links(rows).count() <= 20 * len(prints)
+    assert simhash.groups_of(rows).where("group <> 0").count() == 0
 
 
 def test_components_of_chains_and_stars(spark):

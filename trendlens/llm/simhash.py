@@ -11,6 +11,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from trendlens.llm.components import components
 from trendlens.llm.staging import staged, utf8
@@ -81,31 +82,55 @@ def _signed(value: int) -> Column:
     return F.lit(value - (1 << 64) if value >> 63 else value).cast("bigint")
 
 
+def _entries(prints: DataFrame, segments: list[tuple[int, int]]) -> DataFrame:
+    """``prints`` with a row for each of their index entries (bit, rest)."""
+    return prints.select("*", F.explode(_variants(segments)).alias("entry")).select(*prints.columns, "entry.bit", "entry.rest")
+
+
+def hub_links(prints: DataFrame, max_distance: int = 4) -> DataFrame:
+    """(a, b): of all ``prints`` that share an index entry, each is linked to
+    the one with the lowest node, if they differ in ``max_distance`` bits at
+    most.  There are no more links than entries, however alike the prints."""
+    hub = F.min(F.struct("node", "fingerprint")).over(Window.partitionBy("bit", "rest"))
+    return _entries(prints, _segments(max_distance)).withColumn("hub", hub).where(
+        (F.col("node") > F.col("hub.node")) & (F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("hub.fingerprint")))
+                                               <= max_distance)).select(F.col("node").alias("a"), F.col("hub.node").alias("b")).distinct()
+
+
 def links(prints: DataFrame, max_distance: int = 4) -> DataFrame:
-    """(a, b) for all pairs of ``prints`` (node, fingerprint; distinct
-    fingerprints) that differ in 1 to ``max_distance`` bits, each pair once.
+    """(a, b) for all pairs of ``prints`` (node, fingerprint, group; distinct
+    fingerprints) in different groups that differ in 1 to ``max_distance``
+    bits, each pair of groups once.
 
     Two such fingerprints agree in some segment but for one bit at most, so
-    they share the entry with that bit deleted.  The join condition checks
-    the whole distance, and accepts a pair only at the first segment that
-    qualifies and there at its differing bit (the segment's first bit if
-    none differs): candidates are never written out.
+    they share the entry with that bit deleted.  Only entries that several
+    groups share are joined.  The join condition checks the whole distance:
+    candidates are never written out.
     """
-    segments = _segments(max_distance)
-    entries = prints.select("node", "fingerprint", F.explode(_variants(segments)).alias("entry")).select(
-        "node", "fingerprint", "entry.bit", "entry.rest")
-    other = entries.toDF("b", "fingerprint_b", "bit_b", "rest_b")
+    shared = Window.partitionBy("bit", "rest")
+    entries = _entries(prints, _segments(max_distance)).withColumn("several", F.min("group").over(shared)
+                                                                   < F.max("group").over(shared)).where("several")
+    entries = entries.drop("several", "node")
+    other = entries.toDF("fingerprint_b", "b", "bit_b", "rest_b")
     apart = F.col("fingerprint").bitwiseXOR(F.col("fingerprint_b"))
-    meets, earlier = F.lit(False), F.lit(True)
-    for low, width in segments:
-        part = apart.bitwiseAND(_signed(((1 << width) - 1) << low))
-        deleted = part == F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("bit"))
-        meets = meets | (earlier & F.col("bit").between(low, low + width - 1)
-                         & (deleted | ((part == 0) & (F.col("bit") == low))))
-        earlier = earlier & (F.bit_count(part) > 1)
     return entries.join(other, (F.col("bit") == F.col("bit_b")) & (F.col("rest") == F.col("rest_b"))
-                        & (F.col("node") < F.col("b")) & (F.bit_count(apart) <= max_distance) & meets
-                        ).select(F.col("node").alias("a"), "b")
+                        & (F.col("group") < F.col("b")) & (F.bit_count(apart) <= max_distance)
+                        ).select(F.col("group").alias("a"), "b").distinct()
+
+
+def groups_of(prints: DataFrame, max_distance: int = 4) -> DataFrame:
+    """``prints`` (node, fingerprint) with their group: the lowest node that is
+    reached over steps of at most ``max_distance`` bits.
+
+    Prints are first grouped around hubs, which takes few links; then only
+    prints of different groups are compared.
+    """
+    def grouped(rows: DataFrame, key: str, found: DataFrame) -> DataFrame:
+        return rows.join(found.withColumnRenamed("node", "_node"), F.col(key) == F.col("_node"), "left").select(
+            "node", "fingerprint", F.coalesce("component", key).alias("group"))
+
+    near_hubs = staged(grouped(prints, "node", components(hub_links(prints, max_distance))), "hubs")
+    return grouped(near_hubs, "group", components(links(near_hubs, max_distance)))
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
@@ -125,7 +150,6 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int =
     rows = staged(fingerprints(docs, shingle_words), "fingerprints")
     prints = staged(rows.where("doc_id is not null").groupBy("fingerprint")
                     .agg(F.min("doc_id").alias("node")), "prints")
-    groups = prints.join(components(links(prints, max_distance)), "node", "left").select(
-        "fingerprint", F.coalesce("component", "node").alias("component_id"))
+    groups = groups_of(prints, max_distance).select("fingerprint", F.col("group").alias("component_id"))
     return rows.join(groups, "fingerprint", "left").select(
         "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
