@@ -182,8 +182,9 @@ def repeated(docs: DataFrame, mix: Mix | None) -> DataFrame:
     copies say."""
     if mix is None:
         return docs
-    times = docs.withColumn("copies", copies(F.col("doc_id"), text_rate(mix, F.col("text"))))
-    return times.select(*docs.columns, F.explode(F.array_repeat(F.lit(0), F.col("copies"))).alias("copy")).drop("copy")
+    # The whole row is one column here, so that none of its own can clash.
+    times = docs.select(F.struct("*").alias("row"), copies(F.col("doc_id"), text_rate(mix, F.col("text"))).alias("copies"))
+    return times.select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select("row.*")
 
 
 def mixed(docs: DataFrame, mix: Mix | None) -> DataFrame:
