@@ -18,7 +18,7 @@ def test_leaderboard_is_pruned_partial_and_top_k(spark):
     # The plan that builds the table; the query itself reads the stored one.
     plan = _plan(metrics.top_channels(queries.clean_videos(spark, data_dir("sf0.01"))))
     assert "ReadSchema: struct<channel_title:string,views:string,likes:string>" in plan
-    assert "partial_sum" in plan
+    assert "partial_try_sum" in plan
     assert "TakeOrderedAndProject" in plan
     assert "Python" not in plan and "ArrowEval" not in plan
 
