@@ -5,9 +5,16 @@ from __future__ import annotations
 import numpy as np
 
 
+PART = 1 << 18      # numbers or groups that are converted together
+
+
 def pack(numbers: np.ndarray) -> bytes:
     """Whole numbers of 0 or more in 7-bit groups, lowest first; the last
     group of a number has no high bit."""
+    return b"".join(_pack(numbers[start:start + PART]) for start in range(0, len(numbers), PART))
+
+
+def _pack(numbers: np.ndarray) -> bytes:
     left, groups, shown = numbers.astype(np.uint64), [], []
     more = np.ones(len(left), dtype=bool)
     while more.any():
@@ -16,16 +23,22 @@ def pack(numbers: np.ndarray) -> bytes:
         left = left >> np.uint64(7)
         more = more & (left > 0)
         groups[-1] |= more.astype(np.uint8) << 7
-    return np.stack(groups, axis=1)[np.stack(shown, axis=1)].tobytes() if groups else b""
+    return np.stack(groups, axis=1)[np.stack(shown, axis=1)].tobytes()
 
 
 def unpack(packed: bytes) -> np.ndarray:
     """The numbers that ``pack`` was given."""
     groups = np.frombuffer(packed, dtype=np.uint8)
-    ends = np.flatnonzero(groups < 128)
-    starts = np.concatenate([[0], ends[:-1] + 1])[:len(ends)].astype(np.int64)
-    place = np.arange(len(groups)) - np.repeat(starts, ends - starts + 1)
-    return np.add.reduceat((groups & 127).astype(np.int64) << 7 * place, starts) if len(ends) else starts
+    numbers, start, filled = np.empty(np.count_nonzero(groups < 128), dtype=np.int64), 0, 0
+    while start < len(groups):
+        part = groups[start:start + PART]
+        ends = np.flatnonzero(part < 128)
+        part = part[:ends[-1] + 1]
+        starts = np.concatenate([[0], ends[:-1] + 1])
+        place = np.arange(len(part)) - np.repeat(starts, ends - starts + 1)
+        numbers[filled:filled + len(ends)] = np.add.reduceat((part & 127).astype(np.int64) << 7 * place, starts)
+        start, filled = start + len(part), filled + len(ends)
+    return numbers
 
 
 class Numbering(dict):
@@ -39,10 +52,10 @@ class Numbering(dict):
 def in_order(counts: np.ndarray, gaps: np.ndarray) -> np.ndarray:
     """The number of the word at each position.  ``gaps`` holds, word by word,
     the first position and the distances to the ``counts`` - 1 next ones."""
-    total, firsts = np.cumsum(gaps), np.cumsum(counts) - counts
-    at = total - np.repeat(total[firsts] - gaps[firsts], counts)
-    word = np.empty(len(at), dtype=np.int64)
-    word[at] = np.repeat(np.arange(len(counts)), counts)
+    at, firsts = np.cumsum(gaps), np.cumsum(counts) - counts
+    at -= np.repeat(at[firsts] - gaps[firsts], counts)
+    word = np.empty(len(at), dtype=np.int32)
+    word[at] = np.repeat(np.arange(len(counts), dtype=np.int32), counts)
     return word
 
 
