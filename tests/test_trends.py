@@ -93,3 +93,20 @@ def test_trends_agree_with_the_totals_of_the_same_records(spark, folder):
         got = query(spark, root).collect()
         keys = 1 if query in (queries.tag_performance, queries.channel_directory) else 2
         assert got and len({tuple(r)[:keys] for r in got}) == len(got)
+
+
+def test_catalogue_takes_usual_details_and_timing_their_medians(spark):
+    late = dt.datetime(2026, 1, 4, 23)
+    table = spark.createDataFrame([
+        (" b ", "v", "US", "26.03.01", 5, NOON), ("b", "v", "US", "26.05.01", 9, NOON), ("a", "v", "DE", "26.02.01", 7, late),
+        (" ", "w", "US", "26.02.01", None, NOON), ("d", "x", "US", "bad", 1, None), ("c", "x", None, "26.02.01", 2, None)],
+        "title string, video_id string, country string, trending_date string, views bigint, publish_time_ts timestamp")
+    table = table.selectExpr("*", "title as channel_title", "'1' as category_id")
+    for repeated in (table, table.union(table)):
+        catalogue = videos.video_catalogue(repeated)
+        # Days are written year, day, month.
+        assert rows(catalogue) == {
+            ("v", "b", "b", "1", NOON, day(2), day(5), 2, 9), ("w", None, None, "1", NOON, day(2), day(2), 1, None),
+            ("x", "c", "c", "1", None, day(2), day(2), 1, 2)}
+        assert rows(videos.publish_timing(repeated, catalogue)) == {
+            ("US", 4, 12, 2, 1.5, 9.0), ("DE", 4, 12, 1, 1.0, 7.0)}

@@ -118,3 +118,31 @@ def channel_directory(videos: DataFrame) -> DataFrame:
         usual.alias("channel_title"), F.count_if("is_title").alias("spellings"),
         F.count_if(~F.col("is_title")).alias("videos"), F.try_sum("_views").alias("total_views"),
         F.try_sum("_likes").alias("total_likes"))
+
+
+def video_catalogue(videos: DataFrame) -> DataFrame:
+    """One row per video.  Title, channel, category and publish time are those
+    on most of its rows, each chosen on its own; missing and blank values don't
+    count, and ties go to the least value."""
+    def usual(name: str) -> Column:
+        text = strip_space(F.col(name))
+        return F.mode(F.when(text != "", text), True).alias(name)
+
+    day = trending_day("trending_date")
+    return (videos.where("video_id is not null").withColumn("_day", day).groupBy("video_id")
+            .agg(usual("title"), usual("channel_title"), usual("category_id"),
+                 F.mode("publish_time_ts", True).alias("published_at"),
+                 F.min("_day").alias("first_day"), F.max("_day").alias("last_day"),
+                 F.count_distinct("country").alias("countries"), F.max("views").alias("peak_views")))
+
+
+def publish_timing(videos: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Per market, weekday (1 is Monday) and hour of publishing in the session's
+    time zone: videos, median days until they trended, and median peak views."""
+    trended = video_trending_summary(videos).where("country is not null and first_day is not null")
+    published = catalogue.where("published_at is not null").select("video_id", "published_at")
+    return (trended.join(published, "video_id")
+            .groupBy("country", (F.weekday("published_at") + 1).alias("weekday"), F.hour("published_at").alias("hour"))
+            .agg(F.count(F.lit(1)).alias("videos"),
+                 F.median(F.datediff("first_day", F.to_date("published_at"))).alias("median_days_to_trend"),
+                 F.median("peak_views").alias("median_peak_views")))

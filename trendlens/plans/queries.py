@@ -189,6 +189,18 @@ def tag_performance(spark: SparkSession, root: str) -> DataFrame:
     return videos.tag_performance(_videos(spark, root))
 
 
+def video_catalogue(spark: SparkSession, root: str) -> DataFrame:
+    """One row per video with its usual details, stored and read back."""
+    folder = work_dir(spark, "summaries")
+    write_table(videos.video_catalogue(_videos(spark, root)), folder, "video_catalogue")
+    return read_table(spark, folder, "video_catalogue")
+
+
+def publish_timing(spark: SparkSession, root: str) -> DataFrame:
+    """Per market, weekday and hour of publishing: how soon videos trended, and their views."""
+    return videos.publish_timing(_videos(spark, root), video_catalogue(spark, root))
+
+
 # --- reports --------------------------------------------------------------
 
 def count_labels(spark: SparkSession, root: str) -> DataFrame:
