@@ -32,6 +32,17 @@ def test_all_channels_two_errors_away(spark):
     assert sorted(map(tuple, got)) == sorted(want) and len(want) > 10
 
 
+def test_common_words_pair_few_channels_with_each_search(spark):
+    count = 2 * relevance.COMMON
+    directory = spark.range(count).selectExpr(
+        "concat('n', id, ' daily tv') channel_key", "concat('N', id) channel_title", "id total_views")
+    searches = spark.range(count).selectExpr("concat('n', id, ' tv daily') q")
+    pairs = relevance._candidates(searches, directory, 5).groupBy("q").count().agg({"count": "max"}).first()[0]
+    assert pairs <= 3 * 5 + relevance.COMMON
+    best = {r["q"]: r["channel_title"] for r in relevance.ranked_search(searches, directory, 5).where("rank = 1").collect()}
+    assert best[f"n{count - 1} tv daily"] == f"N{count - 1}" and len(best) == count
+
+
 def test_search_by_relevance(spark):
     channels = [("velora kitchen", 5), ("kitchen news", None), ("news daily", 9), ("newsroom", 9), ("", 3), ("été-news 24", 1)]
     asked = ["news", "kitchen new", "new news new", "24 été", "?!", "zzz", "n d"]
@@ -50,6 +61,13 @@ def test_search_by_relevance(spark):
     assert_same_rows(map(tuple, got.collect()), want)
 
 
+@pytest.mark.parametrize("common, most", [(0, 5), (1, 1), (2, 2)])
+def test_common_words_change_no_answer(spark, monkeypatch, common, most):
+    monkeypatch.setattr(relevance, "COMMON", common)
+    monkeypatch.setattr(relevance, "MOST_COMMON", most)
+    test_search_by_relevance(spark)
+
+
 def thinned(points):
     last, kept = len(points) - 1, [0]
     if len(points) <= 30:
