@@ -454,11 +454,15 @@ def full_refresh(spark: SparkSession, root: str) -> DataFrame:
 
 def incremental_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Ingest the delivered files month by month, each run only its own; report the tables after each run."""
-    files, out = read_table(spark, root, "trending_files"), work_dir(spark, "incremental")
-    month = F.date_format("landed_at", "yyyy-MM")
-    months = [row[0] for row in files.select(month).distinct().orderBy(month).collect()]
-    return reduce(DataFrame.union, [incremental.refresh(files.where(month == name), out, name) for name in months],
-                  spark.createDataFrame([], incremental.REPORT))
+    out, landed = work_dir(spark, "incremental"), work_dir(spark, "landed")
+    files = read_table(spark, root, "trending_files").withColumn("month", F.date_format("landed_at", "yyyy-MM"))
+    # A storage partition for each month, so that a run reads no other month's files.
+    csv_exports.spread(files).write.partitionBy("month").parquet(landed)
+    files = spark.read.schema(files.schema).parquet(landed)
+    months = [row[0] for row in files.select("month").distinct().orderBy("month").collect()]
+    return reduce(DataFrame.union, [
+        incremental.refresh(files.where(F.col("month") == name).drop("month"), out, name) for name in months],
+        spark.createDataFrame([], incremental.REPORT))
 
 
 def parquet_roundtrip(spark: SparkSession, root: str) -> DataFrame:
