@@ -5,9 +5,10 @@ import re
 import urllib.parse
 
 import pytest
+from pyspark.sql import functions as F
 
 from trendlens.operators import lookup
-from trendlens.plans import queries
+from trendlens.plans import queries, serving
 
 from .compare import assert_same_rows
 from .conftest import data_dir
@@ -154,3 +155,23 @@ def test_leaderboard_requests(spark):
     assert sorted(tuple(r) for r in got.collect()) == [(1, 20, 1, 20), (2, 50, 1, 50), (5, 5, 1, 5)]
     first = answer_leaderboard(reqs, top).where("request_id = 5 and rank = 1").collect()[0]
     assert first["channel_title"] == "c59"
+
+
+def test_answers_to_one_name_are_spread_over_tasks(spark):
+    # Channels and requests made up for the test: every request matches every channel.
+    daily = spark.range(60).selectExpr("'made up ' || id as channel_title", "date'2026-03-01' as date",
+                                       "id as daily_views", "id as daily_likes")
+    reqs = spark.createDataFrame([(i, "history", "made") for i in range(5)],
+                                 "request_id bigint, endpoint string, arg string")
+    names = ("spark.sql.adaptive.enabled", "spark.sql.autoBroadcastJoinThreshold")
+    before = [spark.conf.get(name) for name in names]
+    for name, value in zip(names, ("false", "-1")):     # as in a stream with many requests
+        spark.conf.set(name, value)
+    try:
+        got = serving.answer_history(reqs, daily).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for name, value in zip(names, before):
+            spark.conf.set(name, value)
+    assert sorted(r[:-1] for r in got) == sorted(
+        (request, f"made up {i}", "2026-03-01", i, i) for request in range(5) for i in range(60))
+    assert len({r["task"] for r in got}) > 1

@@ -2,8 +2,8 @@
 
 Every request of one kind is answered in one distributed plan: the distinct
 names or queries are resolved once, the answers are joined back to the
-requests, and hot names (many requests for one channel) are handled by the
-join with adaptive skew splitting rather than a per-request loop.
+requests, and the answers to a hot name (one that many requests ask for or many
+channels match) are spread over several tasks.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from trendlens.operators import lookup, relevance
 from trendlens.operators.metrics import LEADERBOARD_SIZE, leaderboard_order
 
 DEFAULT_LIMIT = 20
+HISTORY_SHARES = 32     # tasks that the answers to one history name are spread over
 
 
 def requests_of(requests: DataFrame, endpoint: str, need_arg: bool = True) -> DataFrame:
@@ -33,15 +34,19 @@ def history_keys(requests: DataFrame) -> DataFrame:
 
 
 def answer_history(requests: DataFrame, daily: DataFrame) -> DataFrame:
-    """Per history request, the daily rows of every title its name resolves to."""
+    """Per history request, the daily rows of every title its name resolves to.
+
+    A short name can match most channels, so there are far more answers than
+    daily rows.  Days become text before they are repeated for each request,
+    and each name's channels are dealt into shares that are joined apart.
+    """
     reqs = history_keys(requests).select("request_id", "query")
     resolved = lookup.resolve_channels(reqs, daily).select("query", "channel_title")
-    rows = (resolved.join(daily, "channel_title")
-            .select("query", "channel_title", "date", "daily_views", "daily_likes"))
-    return (reqs.join(rows, "query")
-            .select("request_id", "channel_title",
-                    F.date_format("date", "yyyy-MM-dd").alias("date"),
-                    "daily_views", "daily_likes"))
+    share = F.pmod(F.xxhash64("channel_title"), F.lit(HISTORY_SHARES)).cast("int")
+    rows = resolved.join(lookup.history_rows(daily), "channel_title").withColumn("_share", share)
+    shares = F.explode(F.sequence(F.lit(0), F.lit(HISTORY_SHARES - 1)))
+    return (reqs.withColumn("_share", shares).join(rows, ["query", "_share"])
+            .select("request_id", "channel_title", "date", "daily_views", "daily_likes"))
 
 
 def resolution_report(requests: DataFrame, daily: DataFrame) -> DataFrame:
