@@ -49,10 +49,24 @@ def plain(rows):
             yield title, pairs[-1][0] + step * DAY, name, mae, value
 
 
+def with_other_models(spark, folder, to):
+    """The records of ``folder`` and those of two channels, made up for the test,
+    that a line and a mean forecast best."""
+    raw = read_table(spark, data_dir(folder), "trending_raw")
+    views = {"made up line": [100 * 2 ** day for day in range(16)],
+             "made up mean": [200, 230, 170, 210, 190, 220, 180, 200, 260] + [200, 205, 195, 202, 198, 201, 199]}
+    like = raw.first().asDict()
+    rows = [{**like, "channel_title": title, "publish_time": f"2026-01-{day:02}T12:00:00Z", "views": str(count)}
+            for title, counts in views.items() for day, count in enumerate(counts, 1)]
+    write_table(raw.union(spark.createDataFrame(rows, raw.schema)), to, "trending_raw")
+    return to
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_chosen_models_equal_plain_python(spark, folder):
-    pairs = queries.training_pairs(spark, data_dir(folder)).collect()
-    got = [tuple(r) for r in queries.forecast_best_model(spark, data_dir(folder)).collect()]
+def test_chosen_models_equal_plain_python(spark, folder, tmp_path):
+    root = data_dir(folder) if folder == "odd" else with_other_models(spark, folder, str(tmp_path))
+    pairs = queries.training_pairs(spark, root).collect()
+    got = [tuple(r) for r in queries.forecast_best_model(spark, root).collect()]
     assert_same_rows(got, list(plain(map(tuple, pairs))), rel=1e-6)
     assert got and (folder == "odd" or len({r[2] for r in got}) == 3)
 
